@@ -74,7 +74,12 @@ def whole_number(value: Column) -> Column:
 
 
 def message_fields(payload: Column | str = "payload") -> dict[str, Column]:
-    """Status, vendor id and fare of a message.
+    """Status, vendor id and fare of a message given its payload text."""
+    return message_fields_from(parse_payload(payload))
+
+
+def message_fields_from(m: Column) -> dict[str, Column]:
+    """Status, vendor id and fare of a message given its parsed payload.
 
     rejected: not a JSON object; or fare_amount present but null, boolean,
     non-numeric or infinite; or VendorID present, non-null and not a whole
@@ -82,7 +87,6 @@ def message_fields(payload: Column | str = "payload") -> dict[str, Column]:
     fare (0 when absent) is not above 0, NaN included. accepted: the rest.
     vendor_id and fare are filled for accepted messages only.
     """
-    m = parse_payload(payload)
     vendor = field(m, "VendorID")
     fare = field(m, "fare_amount")
     has_vendor = F.map_contains_key(m, F.lit("VendorID"))

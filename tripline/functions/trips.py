@@ -58,9 +58,6 @@ MIN_PASSENGERS = 1.0
 MAX_PASSENGERS = 6.0
 MAX_SPEED_MPH = 100.0
 
-_NULL_DOUBLE = F.lit(None).cast("double")
-
-
 def col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -79,7 +76,7 @@ def is_missing_text(c: Column | str) -> Column:
 
 def nan_to_null(c: Column | str) -> Column:
     """Turns NaN into null so that aggregates skip it like a missing value."""
-    return F.nanvl(col(c), _NULL_DOUBLE)
+    return F.nanvl(col(c), F.lit(None).cast("double"))
 
 
 def is_null_or_nan(c: Column | str) -> Column:
@@ -123,6 +120,18 @@ def pickup_date(pickup: Column | str = "tpep_pickup_datetime") -> Column:
     return F.to_date(col(pickup))
 
 
+def wall_clock_instant(ts: Column | str) -> Column:
+    """A wall-clock timestamp as the instant it names in UTC (a TIMESTAMP).
+
+    Event-time operators (watermarks, windows) need a TIMESTAMP; reading the
+    wall clock as UTC keeps hour boundaries on wall-clock hours in any session
+    time zone.
+    """
+    since_epoch = col(ts) - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    micros = (since_epoch.cast("decimal(24,6)") * 1_000_000).cast("long")
+    return F.timestamp_micros(micros)
+
+
 def day_of_week(pickup: Column | str = "tpep_pickup_datetime") -> Column:
     """1 for Monday to 7 for Sunday."""
     return F.weekday(col(pickup)) + 1

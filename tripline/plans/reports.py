@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripline.operators import cleaning, enrich, profiling, summaries
+from tripline.plans import batch
+from tripline.schemas import AMOUNT_PART_COLUMNS, TRIP_COLUMNS, TRIP_SCHEMA
 from tripline.sources.tables import TripTables
 
 
@@ -99,3 +101,221 @@ def trip_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def amount_mismatch_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.amount_mismatch_trips(TripTables(spark, tables_dir).trips())
+
+
+# Reference SQL (DuckDB dialect) stating each report independently of Spark.
+
+_S = f"({batch.SILVER_TRIPS_SQL})"
+_nn = batch.sql_nan_to_null
+_is_nan = batch.sql_is_nan
+_HOUR = "CAST(hour(tpep_pickup_datetime) AS INTEGER)"
+_DATE = "CAST(tpep_pickup_datetime AS DATE)"
+_BOTH_BOROUGHS = "pickup_borough IS NOT NULL AND dropoff_borough IS NOT NULL"
+
+TIME_OF_DAY_SUMMARY_SQL = f"""
+SELECT time_of_day, count(VendorID) AS trips, avg({_nn('fare_amount')}) AS average_fare,
+       avg({_nn('trip_duration_minutes')}) AS average_duration_mins
+FROM {_S} GROUP BY 1
+"""
+
+DAILY_HOUR_SUMMARY_SQL = f"""
+SELECT {_DATE} AS pickup_date, {_HOUR} AS hour_of_day, count(VendorID) AS trips,
+       avg({_nn('fare_amount')}) AS average_fare,
+       avg({_nn('trip_duration_minutes')}) AS average_duration_mins
+FROM {_S} GROUP BY 1, 2
+"""
+
+ZONE_PAIR_SUMMARY_SQL = f"""
+SELECT PULocationID, DOLocationID, count(VendorID) AS trips,
+       avg({_nn('fare_amount')}) AS average_fare,
+       avg({_nn('trip_duration_minutes')}) AS average_duration_mins
+FROM {_S} GROUP BY 1, 2
+"""
+
+TOP_PICKUP_ZONES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY trips DESC, PULocationID) AS INTEGER) AS rank,
+       PULocationID, trips
+FROM (SELECT PULocationID, count(VendorID) AS trips FROM {_S}
+      WHERE PULocationID IS NOT NULL GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 10)
+"""
+
+VENDOR_DAILY_FARES_SQL = f"""
+SELECT VendorID, {_DATE} AS pickup_date, count(*) AS trips,
+       sum({_nn('fare_amount')}) AS fare_total, sum({_nn('tip_amount')}) AS tip_total
+FROM {_S} WHERE VendorID IS NOT NULL GROUP BY 1, 2
+"""
+
+PAYMENT_BY_TIME_OF_DAY_SQL = f"""
+SELECT time_of_day, payment_type_name, count(VendorID) AS trips,
+       avg({_nn('tip_percentage')}) AS average_tip_percentage
+FROM (SELECT *, {batch.SQL_PAYMENT_NAME} AS payment_type_name FROM {_S})
+WHERE payment_type_name IS NOT NULL GROUP BY 1, 2
+"""
+
+BOROUGH_TIP_SUMMARY_SQL = f"""
+SELECT pickup_borough, count(VendorID) AS trips, avg({_nn('fare_amount')}) AS average_fare,
+       avg({_nn('tip_percentage')}) AS average_tip_percentage
+FROM {_S} WHERE pickup_borough IS NOT NULL GROUP BY 1
+"""
+
+HOURLY_SPEED_SUMMARY_SQL = f"""
+SELECT {_HOUR} AS hour_of_day, count(VendorID) AS trips,
+       avg({_nn('average_speed_mph')}) AS average_speed_mph,
+       avg({_nn('trip_distance')}) AS average_distance
+FROM {_S} GROUP BY 1
+"""
+
+DISTANCE_BAND_SUMMARY_SQL = f"""
+SELECT CAST(CASE WHEN trip_distance < 0 THEN -1 WHEN trip_distance >= 30 THEN 30
+                 ELSE floor(trip_distance) END AS INTEGER) AS band,
+       count(VendorID) AS trips, avg({_nn('fare_amount')}) AS average_fare,
+       avg({_nn('trip_duration_minutes')}) AS average_duration_mins
+FROM {_S} GROUP BY 1
+"""
+
+AIRPORT_TRIPS_SUMMARY_SQL = f"""
+SELECT direction, {_HOUR} AS hour_of_day, count(VendorID) AS trips,
+       avg({_nn('fare_amount')}) AS average_fare
+FROM (SELECT 'pickup' AS direction, * FROM {_S} WHERE pickup_service_zone = 'Airports'
+      UNION ALL
+      SELECT 'dropoff' AS direction, * FROM {_S} WHERE dropoff_service_zone = 'Airports')
+GROUP BY 1, 2
+"""
+
+BOROUGH_PAIR_BY_TIME_OF_DAY_SQL = f"""
+SELECT pickup_borough, dropoff_borough, time_of_day, count(VendorID) AS trips,
+       avg({_nn('fare_amount')}) AS average_fare
+FROM {_S} WHERE {_BOTH_BOROUGHS} GROUP BY 1, 2, 3
+"""
+
+VENDOR_HOURLY_SUMMARY_SQL = f"""
+SELECT VendorID, {_HOUR} AS hour_of_day, count(*) AS trips,
+       avg({_nn('fare_amount')}) AS average_fare,
+       avg({_nn('trip_duration_minutes')}) AS average_duration_mins
+FROM {_S} WHERE VendorID IS NOT NULL GROUP BY 1, 2
+"""
+
+REVENUE_BY_BOROUGH_SQL = f"""
+SELECT pickup_borough, count(VendorID) AS trips, sum({_nn('total_amount')}) AS amount_total,
+       sum({_nn('fare_amount')}) AS fare_total
+FROM {_S} WHERE pickup_borough IS NOT NULL GROUP BY 1
+"""
+
+WEEKDAY_HOUR_SUMMARY_SQL = f"""
+SELECT CAST(isodow(tpep_pickup_datetime) AS INTEGER) AS day_of_week, {_HOUR} AS hour_of_day,
+       count(VendorID) AS trips, avg({_nn('fare_amount')}) AS average_fare
+FROM {_S} GROUP BY 1, 2
+"""
+
+ZONE_HOUR_SUMMARY_SQL = f"""
+SELECT PULocationID, {_HOUR} AS hour_of_day, count(VendorID) AS trips,
+       avg({_nn('fare_amount')}) AS average_fare
+FROM {_S} GROUP BY 1, 2
+"""
+
+TIP_PERCENTAGE_HISTOGRAM_SQL = f"""
+SELECT CAST(CASE WHEN tip_percentage >= 100 THEN 100 ELSE floor(tip_percentage / 5) * 5 END
+            AS DOUBLE) AS bin_start,
+       count(*) AS trips
+FROM {_S}
+WHERE payment_type = 1 AND tip_percentage IS NOT NULL AND NOT {_is_nan('tip_percentage')}
+GROUP BY 1
+"""
+
+ZONE_LOOKUP_CLEAN_SQL = batch.ZONE_LOOKUP_CLEAN_SQL
+TRIPS_WITH_ZONES_SQL = batch.TRIPS_WITH_ZONES_SQL
+
+_TRIP_SELECT = ", ".join(f'"{c}"' for c in TRIP_COLUMNS)
+
+TRIP_FEATURES_SQL = f"""
+SELECT {_TRIP_SELECT}, trip_duration_minutes, average_speed_mph, tip_percentage,
+       pickup_hour, time_of_day
+FROM ({batch.features_sql('SELECT * FROM trip_records')})
+"""
+
+CLEANING_RULE_COUNTS_SQL = "\nUNION ALL\n".join(
+    [
+        f"SELECT '{name}' AS rule, count(*) FILTER (WHERE NOT {ok}) AS failing_rows "
+        f"FROM ({batch.features_sql('SELECT * FROM trip_records')})"
+        for name, ok in batch.SQL_RULE_PASSES.items()
+    ]
+    + [
+        "SELECT 'any', count(*) FILTER (WHERE NOT ("
+        + " AND ".join(batch.SQL_RULE_PASSES.values())
+        + f")) FROM ({batch.features_sql('SELECT * FROM trip_records')})"
+    ]
+)
+
+PAYMENT_CODE_COUNTS_SQL = f"""
+SELECT payment_type, {batch.SQL_PAYMENT_NAME} AS payment_type_name, count(*) AS trips
+FROM trip_records GROUP BY 1
+"""
+
+UNMATCHED_ZONE_IDS_SQL = """
+SELECT role, location_id, count(*) AS trips
+FROM (SELECT 'pickup' AS role, PULocationID AS location_id FROM trip_records
+      UNION ALL SELECT 'dropoff', DOLocationID FROM trip_records) u
+WHERE NOT EXISTS (SELECT 1 FROM zone_lookup z WHERE CAST(z.LocationID AS BIGINT) = u.location_id)
+GROUP BY 1, 2
+"""
+
+_ZONE_TOKENS = ", ".join(
+    "'" + t + "'" for t in ["", "N/A", "NA", "n/a", "NULL", "null", "None", "NaN", "nan", "<NA>", "#N/A"]
+)
+
+
+def _missing(c: str) -> str:
+    return f"({c} IS NULL OR {c} IN ({_ZONE_TOKENS}))"
+
+
+def _untrimmed(c: str) -> str:
+    return rf"coalesce(regexp_matches({c}, '^\s|\s$'), false)"
+
+
+ZONE_LOOKUP_DEFECTS_SQL = f"""
+WITH z AS (SELECT *, count(*) OVER (PARTITION BY LocationID) AS n FROM zone_lookup)
+SELECT LocationID, issue, rows FROM (
+  SELECT LocationID, 'duplicate_id' AS issue, count(*) FILTER (WHERE n > 1) AS rows FROM z GROUP BY 1
+  UNION ALL SELECT LocationID, 'missing_borough', count(*) FILTER (WHERE {_missing('Borough')}) FROM z GROUP BY 1
+  UNION ALL SELECT LocationID, 'missing_zone', count(*) FILTER (WHERE {_missing('Zone')}) FROM z GROUP BY 1
+  UNION ALL SELECT LocationID, 'missing_service_zone', count(*) FILTER (WHERE {_missing('service_zone')})
+            FROM z GROUP BY 1
+  UNION ALL SELECT LocationID, 'untrimmed_text', count(*) FILTER (WHERE {_untrimmed('Borough')}
+            OR {_untrimmed('Zone')} OR {_untrimmed('service_zone')}) FROM z GROUP BY 1
+) WHERE rows > 0
+"""
+
+RAW_TRIP_DUPLICATES_SQL = f"""
+SELECT {_TRIP_SELECT}, count(*) AS copies FROM trip_records GROUP BY ALL HAVING count(*) > 1
+"""
+
+DISTINCT_TRIP_RECORDS_SQL = f"SELECT DISTINCT {_TRIP_SELECT} FROM trip_records"
+
+LATE_TRIP_RECORDS_SQL = f"""
+SELECT {_TRIP_SELECT} FROM trip_records
+WHERE tpep_pickup_datetime < TIMESTAMP '2023-01-01 00:00:00'
+   OR tpep_pickup_datetime >= TIMESTAMP '2023-02-01 00:00:00'
+"""
+
+_DOUBLE_TRIP_COLUMNS = {f.name for f in TRIP_SCHEMA.fields if f.dataType.typeName() == "double"}
+
+TRIP_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) - count(\"{c}\") AS null_count, "
+    + (
+        f"count(*) FILTER (WHERE {_is_nan(chr(34) + c + chr(34))}) AS nan_count"
+        if c in _DOUBLE_TRIP_COLUMNS
+        else "CAST(0 AS BIGINT) AS nan_count"
+    )
+    + " FROM trip_records"
+    for c in TRIP_COLUMNS
+)
+
+_PARTS = " + ".join(f"coalesce({c}, 0)" for c in AMOUNT_PART_COLUMNS)
+_ANY_PART_NAN = " OR ".join(f"coalesce({_is_nan(c)}, false)" for c in AMOUNT_PART_COLUMNS)
+
+AMOUNT_MISMATCH_TRIPS_SQL = f"""
+SELECT {_TRIP_SELECT}, total_amount - ({_PARTS}) AS difference
+FROM trip_records
+WHERE total_amount IS NULL OR {_is_nan('total_amount')} OR {_ANY_PART_NAN}
+   OR coalesce(abs(total_amount - ({_PARTS})) > 0.01, false)
+"""

@@ -9,6 +9,7 @@ leaves the table unchanged. Readers take, per key, the row of the highest batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch_id"
@@ -37,13 +38,22 @@ def upsert_writer(path: str):
 def read_latest(spark: SparkSession, path: str, keys: list[str], schema=None) -> DataFrame:
     """Current value per key: the row written by the latest batch.
 
+    ``schema`` (including the ``batch_id`` column) makes the read typed and
+    lets a table that has not received any row yet read as empty.
+
     One aggregation over the log; ``max_by`` keeps it a partial-then-final
     hash aggregate instead of a window over all versions.
     """
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    log = reader.parquet(path)
+    try:
+        log = reader.parquet(path)
+    except AnalysisException:
+        if schema is None:
+            raise
+        # No batch has written a row yet: the table is empty.
+        log = spark.createDataFrame([], schema)
     values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_latest")
