@@ -51,74 +51,115 @@ def json_type(value: Column) -> Column:
 
 
 def field(parsed: Column, name: str) -> Column:
-    """Variant value of a top-level field; null when absent."""
-    return F.try_element_at(parsed, F.lit(name))
+    """Variant value of a top-level field; null when absent.
 
+    A field given twice takes its last value, as common JSON decoders do.
+    """
+    matches = F.filter(F.map_entries(parsed), lambda e: e["key"] == F.lit(name))
+    return F.try_element_at(matches, F.lit(-1))["value"]
+
+
+def numeric_value(value: Column, value_type: Column) -> Column:
+    """A JSON number, or text holding a number, as a double; null otherwise.
 
-def numeric_value(value: Column) -> Column:
-    """A JSON number, or text holding a number, as a double; null otherwise."""
-    t = json_type(value)
+    ``value_type`` is :func:`json_type` of the value, computed once upstream.
+    """
     as_text = F.trim(F.try_variant_get(value, "$", "string"))
     return (
-        F.when(t == "number", F.try_variant_get(value, "$", "double"))
-        .when(t == "string", as_text.try_cast("double"))
+        F.when(value_type == "number", F.try_variant_get(value, "$", "double"))
+        .when(value_type == "string", as_text.try_cast("double"))
         .otherwise(F.lit(None).cast("double"))
     )
 
 
-def whole_number(value: Column) -> Column:
-    """A finite whole JSON number or numeric text as a long (1.0 is 1); null otherwise."""
-    x = numeric_value(value)
+def whole_number(x: Column) -> Column:
+    """A finite whole number (1.0 is 1) as a long; null otherwise."""
     is_whole = ~F.isnan(x) & (F.abs(x) < F.lit(9.2e18)) & (F.floor(x) == x)
     return F.when(is_whole, x.cast("long"))
 
 
-def message_fields(payload: Column | str = "payload") -> dict[str, Column]:
-    """Status, vendor id and fare of a message given its payload text."""
-    return message_fields_from(parse_payload(payload))
+def whole_number_field(parsed: Column, name: str) -> Column:
+    """A top-level field read as a whole number; absent, null or not whole gives null."""
+    v = field(parsed, name)
+    return whole_number(numeric_value(v, json_type(v)))
+
+
+# Message classification runs as successive projections (see
+# ``tripline.operators.messages.classify_messages``): each stage reads the
+# columns of the previous one, so every sub-expression is computed once and the
+# generated code stays small.
+
+
+def field_stage(m: Column) -> dict[str, Column]:
+    """Stage 1: raw variant values and presence of the two fields."""
+    return {
+        "_vendor": field(m, "VendorID"),
+        "_fare": field(m, "fare_amount"),
+        "_has_vendor": F.coalesce(F.map_contains_key(m, F.lit("VendorID")), F.lit(False)),
+        "_has_fare": F.coalesce(F.map_contains_key(m, F.lit("fare_amount")), F.lit(False)),
+        "_is_object": m.isNotNull(),
+    }
+
+
+def type_stage() -> dict[str, Column]:
+    """Stage 2: JSON types of the two fields."""
+    return {"_vendor_type": json_type(F.col("_vendor")), "_fare_type": json_type(F.col("_fare"))}
 
 
-def message_fields_from(m: Column) -> dict[str, Column]:
-    """Status, vendor id and fare of a message given its parsed payload.
+def value_stage() -> dict[str, Column]:
+    """Stage 3: numeric values of the two fields."""
+    return {
+        "_vendor_num": numeric_value(F.col("_vendor"), F.col("_vendor_type")),
+        "_fare_num": numeric_value(F.col("_fare"), F.col("_fare_type")),
+    }
+
+
+def status_stage() -> dict[str, Column]:
+    """Stage 4: the status.
 
     rejected: not a JSON object; or fare_amount present but null, boolean,
     non-numeric or infinite; or VendorID present, non-null and not a whole
     number. ignored: otherwise, when the vendor is absent, null or 0, or the
     fare (0 when absent) is not above 0, NaN included. accepted: the rest.
-    vendor_id and fare are filled for accepted messages only.
     """
-    vendor = field(m, "VendorID")
-    fare = field(m, "fare_amount")
-    has_vendor = F.map_contains_key(m, F.lit("VendorID"))
-    has_fare = F.map_contains_key(m, F.lit("fare_amount"))
-    vendor_type = json_type(vendor)
-    fare_type = json_type(fare)
-    vendor_id = whole_number(vendor)
-    fare_value = numeric_value(fare)
-
-    fare_bad = has_fare & (
-        fare_value.isNull() | (~F.isnan(fare_value) & (F.abs(fare_value) == F.lit(float("inf"))))
+    fare = F.col("_fare_num")
+    vendor_id = whole_number(F.col("_vendor_num"))
+    fare_bad = F.col("_has_fare") & (
+        fare.isNull() | (~F.isnan(fare) & (F.abs(fare) == F.lit(float("inf"))))
     )
-    fare_bad = fare_bad | (has_fare & fare_type.isin("boolean", "null", "object", "array"))
-    vendor_bad = has_vendor & (vendor_type != "null") & vendor_id.isNull()
-    effective_fare = F.when(has_fare, fare_value).otherwise(F.lit(0.0))
-    ignored = (
-        ~has_vendor
-        | (vendor_type == "null")
-        | (vendor_id == 0)
-        | ~F.coalesce((effective_fare > 0) & ~F.isnan(effective_fare), F.lit(False))
+    vendor_null = ~F.col("_has_vendor") | (F.col("_vendor_type") == "null")
+    vendor_bad = ~vendor_null & vendor_id.isNull()
+    effective_fare = F.when(F.col("_has_fare"), fare).otherwise(F.lit(0.0))
+    ignored = vendor_null | (vendor_id == 0) | ~F.coalesce(
+        (effective_fare > 0) & ~F.isnan(effective_fare), F.lit(False)
     )
     status = (
-        F.when(m.isNull(), REJECTED)
+        F.when(~F.col("_is_object"), REJECTED)
         .when(fare_bad | vendor_bad, REJECTED)
         .when(ignored, IGNORED)
         .otherwise(ACCEPTED)
     )
-    return {
-        "status": status,
-        "vendor_id": F.when(status == ACCEPTED, vendor_id),
-        "fare": F.when(status == ACCEPTED, fare_value),
-    }
+    return {"status": status, "_vendor_id": vendor_id}
+
+
+def result_stage() -> dict[str, Column]:
+    """Stage 5: vendor id and fare, filled for accepted messages only."""
+    ok = F.col("status") == ACCEPTED
+    return {"vendor_id": F.when(ok, F.col("_vendor_id")), "fare": F.when(ok, F.col("_fare_num"))}
+
+
+STAGE_COLUMNS = [
+    "_vendor",
+    "_fare",
+    "_has_vendor",
+    "_has_fare",
+    "_is_object",
+    "_vendor_type",
+    "_fare_type",
+    "_vendor_num",
+    "_fare_num",
+    "_vendor_id",
+]
 
 
 def vendor_key(vendor_id: Column | str = "VendorID") -> Column:

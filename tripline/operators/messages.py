@@ -14,13 +14,17 @@ _PARSED = "_parsed"
 def classify_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Adds status, vendor_id and fare to each message.
 
-    The payload is parsed once into a column that every later expression reads.
-    ``keep`` lists input columns to carry along (default: all).
+    The payload is parsed once into a column (``_parsed``) that later
+    expressions read; the rules run as successive projections so that each
+    intermediate value is computed once. ``keep`` lists input columns to carry
+    along (default: all).
     """
     keep = messages.columns if keep is None else keep
     parsed = messages.select(*keep, mx.parse_payload("payload").alias(_PARSED))
-    fields = mx.message_fields_from(F.col(_PARSED))
-    return parsed.select(*keep, *[c.alias(n) for n, c in fields.items()], _PARSED)
+    staged = parsed.withColumns(mx.field_stage(F.col(_PARSED)))
+    for stage in (mx.type_stage, mx.value_stage, mx.status_stage, mx.result_stage):
+        staged = staged.withColumns(stage())
+    return staged.select(*keep, "status", "vendor_id", "fare", _PARSED)
 
 
 def message_status(messages: DataFrame) -> DataFrame:
@@ -54,7 +58,7 @@ def status_counts(classified: DataFrame) -> DataFrame:
 
 def zone_fare_totals(classified: DataFrame) -> DataFrame:
     """Accepted fares per pickup zone id read from the payload (null as its own row)."""
-    zone = mx.whole_number(mx.field(F.col(_PARSED), "PULocationID"))
+    zone = mx.whole_number_field(F.col(_PARSED), "PULocationID")
     return (
         accepted(classified)
         .groupBy(zone.alias("pickup_zone_id"))
