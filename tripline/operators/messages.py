@@ -24,7 +24,12 @@ def classify_messages(messages: DataFrame, keep: list[str] | None = None) -> Dat
     staged = parsed.withColumns(mx.field_stage(F.col(_PARSED)))
     for stage in (mx.type_stage, mx.value_stage, mx.status_stage, mx.result_stage):
         staged = staged.withColumns(stage())
-    return staged.select(*keep, "status", "vendor_id", "fare", _PARSED)
+    # The result passes through a one-row generator. A later filter on status
+    # cannot be pushed below a generator's output, so the optimizer does not
+    # copy the parse and the rules into the filter condition, where they would
+    # be evaluated again for every reference.
+    out = ["status", "vendor_id", "fare", _PARSED]
+    return staged.select(*keep, F.inline(F.array(F.struct(*out))))
 
 
 def message_status(messages: DataFrame) -> DataFrame:
