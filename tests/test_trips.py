@@ -207,3 +207,20 @@ def test_rejected_reasons_in_rule_order(spark):
     counts = {r.rule: r.failing_rows for r in cleaning.cleaning_rule_counts(trips_df(spark, rows)).collect()}
     assert counts == {"duration": 1, "fare": 2, "passengers": 2, "speed": 2, "any": 4}
     assert F is not None
+
+
+def test_conform_parses_text_timestamps(spark):
+    from tripline.sources.tables import conform_trips
+
+    raw = spark.createDataFrame(
+        [("2", "2023-01-02 10:00:00", "2023-01-02 10:10:00.5", "1", "2.5")],
+        "VendorID string, tpep_pickup_datetime string, tpep_dropoff_datetime string, payment_type string, fare_amount string",
+    )
+    out = conform_trips(raw)
+    assert out.schema == TRIP_SCHEMA
+    row = out.first()
+    assert row.tpep_dropoff_datetime == dt.datetime(2023, 1, 2, 10, 10, 0, 500000)
+    assert (row.VendorID, row.payment_type, row.fare_amount, row.tip_amount) == (2, 1, 2.5, None)
+    bad = spark.createDataFrame([("yesterday",)], "tpep_pickup_datetime string")
+    with pytest.raises(Exception):
+        conform_trips(bad).collect()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripline.functions import trips as fx
-from tripline.operators.enrich import attach_zones, clean_zone_lookup
+from tripline.operators.enrich import attach_zones, broadcast_if_small, clean_zone_lookup
 from tripline.schemas import SILVER_COLUMNS, TRIP_COLUMNS
 
 
@@ -72,3 +72,32 @@ def cleaning_rule_counts(trips: DataFrame) -> DataFrame:
     names = list(checks) + ["any"]
     stack = ", ".join(f"'{n}', `{n}`" for n in names)
     return counts.selectExpr(f"stack({len(names)}, {stack}) as (rule, failing_rows)")
+
+
+def quality_by_date(trips: DataFrame, zones_raw: DataFrame) -> DataFrame:
+    """Per pickup date: raw rows, silver rows and rows failing each cleaning rule.
+
+    One pass over the raw trips. Instead of joining zone attributes, each trip
+    is joined to the number of lookup rows of its pickup and dropoff zone (1
+    when unmatched), which is how many silver rows it yields when it is kept.
+    """
+    per_id = zones_raw.groupBy(F.col("LocationID").cast("long").alias("_zid")).agg(
+        F.count(F.lit(1)).alias("_m")
+    )
+    per_id = broadcast_if_small(per_id)
+    featured = add_features(trips).withColumn("pickup_date", fx.pickup_date())
+    pu = per_id.select(F.col("_zid").alias("_pu"), F.col("_m").alias("_m_pu"))
+    do = per_id.select(F.col("_zid").alias("_do"), F.col("_m").alias("_m_do"))
+    joined = featured.join(pu, featured["PULocationID"] == pu["_pu"], "left").join(
+        do, featured["DOLocationID"] == do["_do"], "left"
+    )
+    fanout = F.coalesce(F.col("_m_pu"), F.lit(1)) * F.coalesce(F.col("_m_do"), F.lit(1))
+    checks = fx.rule_checks()
+    kept = None
+    for ok in checks.values():
+        kept = ok if kept is None else kept & ok
+    return joined.groupBy("pickup_date").agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.sum(F.when(kept, fanout).otherwise(F.lit(0))).cast("long").alias("silver_rows"),
+        *[F.count_if(~ok).alias(f"{name}_failures") for name, ok in checks.items()],
+    )

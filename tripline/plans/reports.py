@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripline.operators import cleaning, enrich, profiling, summaries
 from tripline.plans import batch
 from tripline.schemas import AMOUNT_PART_COLUMNS, TRIP_COLUMNS, TRIP_SCHEMA
+from tripline.sources import landing
 from tripline.sources.tables import TripTables
 
 
@@ -319,3 +320,44 @@ FROM trip_records
 WHERE total_amount IS NULL OR {_is_nan('total_amount')} OR {_ANY_PART_NAN}
    OR coalesce(abs(total_amount - ({_PARTS})) > 0.01, false)
 """
+
+
+def silver_quality_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TripTables(spark, tables_dir)
+    return cleaning.quality_by_date(t.trips(), t.zones())
+
+
+def manifest_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.manifest_conflicts(TripTables(spark, tables_dir).manifest())
+
+
+_FEATURES_RAW = batch.features_sql("SELECT * FROM trip_records")
+
+SILVER_QUALITY_BY_DATE_SQL = f"""
+WITH raw AS (
+  SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, count(*) AS raw_rows,
+         {', '.join(f"count(*) FILTER (WHERE NOT {ok}) AS {name}_failures" for name, ok in batch.SQL_RULE_PASSES.items())}
+  FROM ({_FEATURES_RAW}) GROUP BY 1
+), kept AS (
+  SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, count(*) AS silver_rows
+  FROM {_S} GROUP BY 1
+)
+SELECT raw.pickup_date, raw_rows, coalesce(silver_rows, 0) AS silver_rows,
+       duration_failures, fare_failures, passengers_failures, speed_failures
+FROM raw LEFT JOIN kept USING (pickup_date)
+"""
+
+MANIFEST_CONFLICTS_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY file_name
+      ORDER BY split_part(regexp_extract(url, '^[a-z]+://[^/]*(/[^?#]*)', 1), '/', -1) <> file_name,
+               length(regexp_extract(url, '^[a-z]+://[^/]*(/[^?#]*)', 1)), url) AS pref
+  FROM landing_manifest
+)
+SELECT file_name, count(*) AS listings, count(DISTINCT url) AS urls,
+       count(DISTINCT coalesce(period, chr(0))) AS periods,
+       max(url) FILTER (WHERE pref = 1) AS preferred_url
+FROM ranked GROUP BY 1
+HAVING count(DISTINCT url) > 1 OR count(DISTINCT coalesce(period, chr(0))) > 1
+"""

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import functions as F
 
 from tripline.functions.trips import null_if_missing_token
 from tripline.schemas import (
@@ -28,6 +29,31 @@ def read_trips(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TRIP_SCHEMA).parquet(path)
 
 
+def conform_trips(df: DataFrame) -> DataFrame:
+    """Casts an upload with other column types to the declared trip schema.
+
+    Timestamps given as text are parsed as wall-clock values (text that is not
+    a timestamp raises under ANSI mode, so a bad upload fails loudly); zoned
+    timestamps keep their wall-clock reading in the session time zone. Missing
+    columns become nulls; extra columns are dropped.
+    """
+    present = dict(df.dtypes)
+    cols = []
+    for f in TRIP_SCHEMA.fields:
+        if f.name not in present:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+        elif f.dataType.typeName() == "timestamp_ntz" and present[f.name] == "string":
+            cols.append(F.to_timestamp_ntz(F.col(f.name)).alias(f.name))
+        else:
+            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+    return df.select(*cols)
+
+
+def read_trip_upload(spark: SparkSession, path: str) -> DataFrame:
+    """Raw trips from a Parquet upload whatever its column types, conformed."""
+    return conform_trips(spark.read.parquet(path))
+
+
 def read_zone_lookup(spark: SparkSession, path: str) -> DataFrame:
     """Zone dimension from Parquet or from a CSV file with a header.
 
