@@ -135,3 +135,23 @@ def test_gold_long_matches_parts(spark):
     assert long.where("summary = 'borough'").count() == summaries.gold_borough_summary(s).count()
     assert long.where("summary = 'payment'").count() == summaries.gold_payment_summary(s).count()
     assert json is not None and shutil is not None and urllib.request is not None
+
+
+def test_refresh_csvs_equal_the_standalone_gold_jobs(spark, scratch_dir):
+    from tripline.sources.sinks import read_csv_summary
+
+    t = TripTables(spark, tables("odd"))
+    batch.refresh(spark, t.path("trip_records"), t.path("zone_lookup"), scratch_dir)
+    for name, (table, schema) in batch.GOLD_OUTPUTS.items():
+        written = [tuple(r) for r in read_csv_summary(spark, f"{scratch_dir}/gold/{table}", schema).collect()]
+        direct = [tuple(r) for r in getattr(batch, table)(spark, tables("odd")).collect()]
+        assert_same_rows(written, direct, ordered=(name != "borough"))
+
+
+def test_resent_messages_without_broadcast(spark):
+    from tripline.operators import messages as ops
+
+    msgs = TripTables(spark, tables("sf0.01")).messages()
+    a = sorted(tuple(r) for r in ops.resent_messages(msgs).collect())
+    b = sorted(tuple(r) for r in ops.resent_messages(msgs, broadcast_max_rows=1).collect())
+    assert a == b and a

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripline.functions import messages as mx
-from tripline.operators.enrich import broadcast_if_small
 from tripline.operators.ordered import preceding_max, running_sum, seconds_between
 
 _PARSED = "_parsed"
@@ -108,18 +107,21 @@ def late_messages(messages: DataFrame, block_size: int | None = None) -> DataFra
 def resent_messages(messages: DataFrame, broadcast_max_rows: int = 5_000_000) -> DataFrame:
     """Payload texts published under two or more offsets.
 
-    Copies are found in two passes so that payload text (up to kilobytes per
-    message) is shuffled only for candidates: first only a 64-bit hash of each
-    payload is aggregated, then the messages whose hash occurs twice or more
-    are grouped by their exact text, which also settles hash collisions.
+    Copies are found by a 64-bit hash of each payload first, an aggregate that
+    shuffles only hashes and offsets. When the hashes seen twice or more are
+    few enough to broadcast, only those messages are then grouped by their
+    exact text (which also settles hash collisions), so payload text is
+    shuffled for candidate copies only; otherwise all messages are grouped by
+    text in one shuffle.
     """
     hashed = messages.select("msg_offset", "payload", F.xxhash64("payload").alias("_h"))
     candidates = (
         hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_h")
     )
-    repeated = hashed.join(broadcast_if_small(candidates, broadcast_max_rows), "_h", "left_semi")
+    if candidates.limit(broadcast_max_rows + 1).count() <= broadcast_max_rows:
+        hashed = hashed.join(F.broadcast(candidates), "_h", "left_semi")
     return (
-        repeated.groupBy("payload")
+        hashed.groupBy("payload")
         .agg(
             F.min("msg_offset").alias("first_offset"),
             F.max("msg_offset").alias("last_offset"),

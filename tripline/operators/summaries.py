@@ -115,18 +115,6 @@ GOLD_SUMMARIES = {
     "payment": gold_payment_summary,
 }
 
-LONG_COLUMNS = [
-    ("summary", "string"),
-    ("hour_of_day", "int"),
-    ("pickup_borough", "string"),
-    ("dropoff_borough", "string"),
-    ("payment_type_name", "string"),
-    ("trips", "bigint"),
-    ("average_fare", "double"),
-    ("average_duration_mins", "double"),
-    ("average_tip_percentage", "double"),
-]
-
 
 def gold_summary(silver: DataFrame, name: str) -> DataFrame:
     """One gold summary by name; an unknown name raises ValueError."""
@@ -135,29 +123,89 @@ def gold_summary(silver: DataFrame, name: str) -> DataFrame:
     return GOLD_SUMMARIES[name](silver)
 
 
-def to_long(summary: DataFrame, name: str) -> DataFrame:
-    """A gold summary in the shared long layout, tagged with its name."""
-    renamed = summary.withColumnsRenamed({"total_trips": "trips", "number_of_trips": "trips"})
-    present = set(renamed.columns)
-    return renamed.select(
-        F.lit(name).alias("summary"),
-        *[
-            (F.col(c) if c in present else F.lit(None)).cast(t).alias(c)
-            for c, t in LONG_COLUMNS[1:]
-        ],
-    )
+GOLD_KEYS = {
+    "hourly": ["hour_of_day"],
+    "borough": ["pickup_borough", "dropoff_borough"],
+    "payment": ["payment_type_name"],
+}
+
+
+def check_summary_names(names) -> None:
+    unknown = [n for n in names if n not in GOLD_SUMMARIES]
+    if unknown:
+        raise ValueError(f"unknown summary names {unknown}; expected {sorted(GOLD_SUMMARIES)}")
 
 
 def gold_summaries_long(silver: DataFrame, names=("hourly", "borough", "payment")) -> DataFrame:
-    """All requested gold summaries as one long table; names are checked first."""
-    for n in names:
-        if n not in GOLD_SUMMARIES:
-            raise ValueError(f"unknown summary {n!r}; expected one of {sorted(GOLD_SUMMARIES)}")
-    parts = [to_long(gold_summary(silver, n), n) for n in names]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """The requested gold summaries as one long table, from a single pass over silver.
+
+    Grouping sets turn each silver row into one row per summary (an Expand) in
+    the scan stage, followed by one partial aggregate and one small shuffle,
+    instead of one scan of silver per summary. ``grouping()`` tells the
+    summaries apart, so a genuinely missing key (a null borough or payment
+    name) is dropped as each summary requires. Names are checked first.
+    """
+    names = list(names)
+    check_summary_names(names)
+    keys = ["hour_of_day", "pickup_borough", "dropoff_borough", "payment_type_name"]
+    prepared = silver.select(
+        fx.pickup_hour().alias("hour_of_day"),
+        "pickup_borough",
+        "dropoff_borough",
+        fx.payment_type_name().alias("payment_type_name"),
+        "VendorID",
+        "fare_amount",
+        "trip_duration_minutes",
+        "tip_percentage",
+    )
+    grouped = prepared.groupingSets([GOLD_KEYS[n] for n in names], *keys).agg(
+        F.grouping("hour_of_day").alias("_not_hourly"),
+        F.grouping("pickup_borough").alias("_not_borough"),
+        trips_count().alias("trips"),
+        mean("fare_amount").alias("_fare"),
+        mean("trip_duration_minutes").alias("_minutes"),
+        mean("tip_percentage").alias("_tip"),
+    )
+    summary = (
+        F.when(F.col("_not_hourly") == 0, F.lit("hourly"))
+        .when(F.col("_not_borough") == 0, F.lit("borough"))
+        .otherwise(F.lit("payment"))
+    )
+    tagged = grouped.withColumn("summary", summary)
+    is_ = {n: F.col("summary") == n for n in GOLD_SUMMARIES}
+    keep = (
+        is_["hourly"]
+        | (is_["borough"] & F.col("pickup_borough").isNotNull() & F.col("dropoff_borough").isNotNull())
+        | (is_["payment"] & F.col("payment_type_name").isNotNull())
+    )
+    return tagged.where(keep).select(
+        "summary",
+        F.col("hour_of_day").cast("int"),
+        "pickup_borough",
+        "dropoff_borough",
+        "payment_type_name",
+        "trips",
+        F.when(is_["hourly"] | is_["borough"], F.col("_fare")).alias("average_fare"),
+        F.when(is_["hourly"], F.col("_minutes")).alias("average_duration_mins"),
+        F.when(is_["payment"], F.col("_tip")).alias("average_tip_percentage"),
+    )
+
+
+def from_long(long: DataFrame, name: str) -> DataFrame:
+    """One gold summary, in its own columns and order, cut from the long table."""
+    check_summary_names([name])
+    part = long.where(F.col("summary") == name)
+    if name == "hourly":
+        return part.select(
+            "hour_of_day", F.col("trips").alias("total_trips"), "average_fare", "average_duration_mins"
+        ).orderBy("hour_of_day")
+    if name == "borough":
+        return part.select(
+            "pickup_borough", "dropoff_borough", F.col("trips").alias("number_of_trips"), "average_fare"
+        ).orderBy(F.desc("number_of_trips"), "pickup_borough", "dropoff_borough")
+    return part.select(
+        "payment_type_name", F.col("trips").alias("total_trips"), "average_tip_percentage"
+    ).orderBy("payment_type_name")
 
 
 # Further reports over silver.
