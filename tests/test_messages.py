@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -195,3 +196,25 @@ def test_classification_has_no_python_udf(spark):
     plan = ops.message_status(topic(spark, ["{}"]))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert F is not None
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_zone_totals_match_plain_python(spark, scale):
+    msgs = read_messages(spark, f"{tables(scale)}/trip_messages.parquet")
+    expected = {}
+    for r in msgs.collect():
+        status, _, fare = classify(r.payload)
+        if status != "accepted":
+            continue
+        zone = json.loads(r.payload).get("PULocationID")
+        z = None
+        if isinstance(zone, (int, float, str)) and not isinstance(zone, bool):
+            try:
+                v = float(zone)
+                z = int(v) if math.isfinite(v) and v == math.floor(v) else None
+            except ValueError:
+                z = None
+        n, t = expected.get(z, (0, 0.0))
+        expected[z] = (n + 1, t + fare)
+    actual = [tuple(r) for r in ops.zone_fare_totals(ops.classify_messages(msgs)).collect()]
+    assert_same_rows(actual, [(z, n, t) for z, (n, t) in expected.items()])

@@ -59,3 +59,27 @@ def read_latest(spark: SparkSession, path: str, keys: list[str], schema=None) ->
         F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_latest")
     )
     return latest.select(*keys, *[F.col(f"_latest.{v}").alias(v) for v in values])
+
+
+def redis_writer(host: str, port: int = 6379, db: int = 0):
+    """A ``foreachBatch`` function that sets each key to its absolute total in Redis.
+
+    Expects ``key_name`` and ``total_fare`` columns (see ``vendor_total_keys``).
+    Writes run on executors, one connection per partition; setting absolute
+    values makes a replayed batch harmless. Needs the ``redis`` package on the
+    executors.
+    """
+
+    def write_partition(rows) -> None:
+        import redis
+
+        client = redis.Redis(host=host, port=port, db=db)
+        pipe = client.pipeline(transaction=False)
+        for row in rows:
+            pipe.set(row["key_name"], repr(float(row["total_fare"])))
+        pipe.execute()
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.select("key_name", "total_fare").foreachPartition(write_partition)
+
+    return write
