@@ -8,8 +8,6 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from tripline.session import build_session  # noqa: E402
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -21,6 +19,8 @@ def tables(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from tripline.session import build_session
+
     scratch = tempfile.mkdtemp(prefix="tripline-tests-")
     session = build_session(
         "local[4]",

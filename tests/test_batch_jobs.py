@@ -2,10 +2,7 @@
 
 import csv
 import glob
-import json
 import os
-import shutil
-import urllib.request
 from pathlib import Path
 
 import pytest
@@ -134,7 +131,6 @@ def test_gold_long_matches_parts(spark):
     assert long.where("summary = 'hourly'").count() == summaries.gold_hourly_summary(s).count()
     assert long.where("summary = 'borough'").count() == summaries.gold_borough_summary(s).count()
     assert long.where("summary = 'payment'").count() == summaries.gold_payment_summary(s).count()
-    assert json is not None and shutil is not None and urllib.request is not None
 
 
 def test_refresh_csvs_equal_the_standalone_gold_jobs(spark, scratch_dir):

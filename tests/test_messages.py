@@ -5,7 +5,6 @@ import json
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from brute import classify, vendor_totals
 from conftest import assert_same_rows, tables
@@ -195,7 +194,6 @@ def test_zone_totals_read_whole_numbers(spark):
 def test_classification_has_no_python_udf(spark):
     plan = ops.message_status(topic(spark, ["{}"]))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert F is not None
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

@@ -4,7 +4,6 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from tripline.operators import cleaning, enrich, summaries
 from tripline.schemas import SILVER_COLUMNS, TRIP_COLUMNS, TRIP_SCHEMA, ZONE_SCHEMA
@@ -206,7 +205,6 @@ def test_rejected_reasons_in_rule_order(spark):
     assert got == ["duration", "fare", "passengers", "speed"]
     counts = {r.rule: r.failing_rows for r in cleaning.cleaning_rule_counts(trips_df(spark, rows)).collect()}
     assert counts == {"duration": 1, "fare": 2, "passengers": 2, "speed": 2, "any": 4}
-    assert F is not None
 
 
 def test_conform_parses_text_timestamps(spark):
