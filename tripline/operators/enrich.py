@@ -9,9 +9,10 @@ from tripline.functions.trips import null_if_missing_token
 from tripline.schemas import TRIP_COLUMNS, ZONE_ATTRIBUTES, ZONE_ROLES
 
 # A dimension is broadcast only after its row count has been checked against
-# this bound; above it the join falls back to a shuffle join, where adaptive
+# this bound (a zone row is well under 1 KB, so the broadcast stays below about
+# 100 MB); above it the join falls back to a shuffle join, where adaptive
 # execution splits skewed keys.
-BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_ROWS = 100_000
 
 
 def clean_zone_lookup(zones: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripline.functions import messages as mx
 from tripline.operators.ordered import preceding_max, running_sum, seconds_between
+from tripline.session import checkpoint_root
 
 _PARSED = "_parsed"
 
@@ -72,9 +73,18 @@ def zone_fare_totals(classified: DataFrame) -> DataFrame:
 
 
 def vendor_running_totals(classified: DataFrame, block_size: int | None = None) -> DataFrame:
-    """Per accepted message, its vendor's fare total right after it, by offset."""
-    acc = accepted(classified).select(
-        "msg_offset", F.col("vendor_id").alias("VendorID"), "fare"
+    """Per accepted message, its vendor's fare total right after it, by offset.
+
+    The accepted (offset, vendor, fare) rows are checkpointed to the session's
+    checkpoint folder first: the blocked running sum reads its input twice,
+    and the narrow checkpoint is far cheaper to read again than parsing every
+    payload a second time.
+    """
+    checkpoint_root(classified.sparkSession)
+    acc = (
+        accepted(classified)
+        .select("msg_offset", F.col("vendor_id").alias("VendorID"), "fare")
+        .checkpoint(eager=True)
     )
     kwargs = {} if block_size is None else {"block_size": block_size}
     return running_sum(acc, "msg_offset", "fare", "running_total", ["VendorID"], **kwargs).select(
@@ -104,7 +114,7 @@ def late_messages(messages: DataFrame, block_size: int | None = None) -> DataFra
     )
 
 
-def resent_messages(messages: DataFrame, broadcast_max_rows: int = 5_000_000) -> DataFrame:
+def resent_messages(messages: DataFrame, broadcast_max_rows: int = 2_000_000) -> DataFrame:
     """Payload texts published under two or more offsets.
 
     Copies are found by a 64-bit hash of each payload first, an aggregate that

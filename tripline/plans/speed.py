@@ -16,7 +16,7 @@ from tripline.plans.batch import read_silver, write_silver
 from tripline.schemas import MESSAGE_SCHEMA, silver_schema
 from tripline.session import run_folder
 from tripline.sources.keyed import read_latest
-from tripline.sources.landing import land_files
+from tripline.sources.landing import land
 from tripline.sources.tables import TripTables
 from tripline.streaming import speed_layer as sl
 from tripline.streaming import topic_metrics, trips as trip_streams
@@ -250,8 +250,8 @@ def serving_view(batch_totals: DataFrame, speed_totals: DataFrame) -> DataFrame:
 
 def bronze_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lands the manifest's files under a fresh raw folder; one receipt per file."""
-    raw = f"{run_folder(spark, 'bronze')}/raw"
-    return land_files(TripTables(spark, tables_dir).manifest(), raw, timeout_s=30)
+    folder = run_folder(spark, "bronze")
+    return land(spark, TripTables(spark, tables_dir).manifest(), f"{folder}/raw", f"{folder}/receipts")
 
 
 # Reference SQL (DuckDB dialect) for the topic reports that need no JSON parsing.
