@@ -142,13 +142,19 @@ def test_vendor_keys_and_display(spark):
 
 
 def test_field_profile_counts_types(spark):
-    payloads = ['{"a": 1, "b": "x", "c": null}', '{"a": NaN, "b": [1], "d": {"e": 1}}', "[1]", "oops", '{"A": true}']
+    payloads = [
+        '{"a": 1, "b": "x", "c": null}',
+        '{"a": NaN, "b": [1], "d": {"e": 1}}',
+        "[1]",
+        "oops",
+        '{"A": true, "b": 1, "b": "y", "b": [2]}',
+    ]
     rows = {(r.field, r.json_type): r.messages for r in ops.message_field_profile(topic(spark, payloads)).collect()}
     assert rows == {
         ("a", "number"): 2,
         ("b", "string"): 1,
         ("c", "null"): 1,
-        ("b", "array"): 1,
+        ("b", "array"): 2,
         ("d", "object"): 1,
         ("A", "boolean"): 1,
         (None, None): 2,

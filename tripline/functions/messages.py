@@ -59,6 +59,19 @@ def field(parsed: Column, name: str) -> Column:
     return F.try_element_at(matches, F.lit(-1))["value"]
 
 
+def last_entries(parsed: Column) -> Column:
+    """The object's (key, value) entries with each key once, keeping its last value."""
+    entries = F.map_entries(parsed)
+    return F.filter(
+        entries,
+        lambda e, i: ~F.exists(
+            F.slice(entries, i + 2, F.greatest(F.size(entries) - i - 1, F.lit(1))),
+            lambda later: later["key"] == e["key"],
+        )
+        | (i == F.size(entries) - 1),
+    )
+
+
 def numeric_value(value: Column, value_type: Column) -> Column:
     """A JSON number, or text holding a number, as a double; null otherwise.
 

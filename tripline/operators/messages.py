@@ -143,12 +143,15 @@ def resent_messages(messages: DataFrame, broadcast_max_rows: int = 2_000_000) ->
 
 
 def message_field_profile(messages: DataFrame) -> DataFrame:
-    """Messages per (top-level field, JSON type); one row with nulls counts non-objects."""
+    """Messages per (top-level field, JSON type); one row with nulls counts non-objects.
+
+    A field given twice in one payload counts once, with its last value.
+    """
     parsed = messages.select(mx.parse_payload("payload").alias(_PARSED))
     fields = (
         parsed.where(F.col(_PARSED).isNotNull())
-        .select(F.explode(_PARSED).alias("field", "value"))
-        .select("field", mx.json_type(F.col("value")).alias("json_type"))
+        .select(F.inline(mx.last_entries(F.col(_PARSED))))
+        .select(F.col("key").alias("field"), mx.json_type(F.col("value")).alias("json_type"))
         .groupBy("field", "json_type")
         .agg(F.count(F.lit(1)).alias("messages"))
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripline.functions import trips as fx
@@ -21,6 +21,13 @@ AMOUNT_TOLERANCE = 0.01
 # Leading or trailing white space, Unicode-aware.
 _UNTRIMMED = r"(?U)^\s|\s$"
 
+# Text the defect report counts as a missing name or zone.
+DEFECT_MISSING_TOKENS = ["", "N/A", "NA", "n/a", "NULL", "null", "None", "NaN", "nan", "<NA>", "#N/A"]
+
+
+def _missing(c: str):
+    return F.col(c).isNull() | F.col(c).isin(DEFECT_MISSING_TOKENS)
+
 
 def _ntz(value: dt.datetime):
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
@@ -72,9 +79,9 @@ def zone_lookup_defects(zones: DataFrame) -> DataFrame:
     )
     per_id = zones.groupBy("LocationID").agg(
         F.count(F.lit(1)).alias("n"),
-        F.count_if(fx.is_missing_text("Borough")).alias("missing_borough"),
-        F.count_if(fx.is_missing_text("Zone")).alias("missing_zone"),
-        F.count_if(fx.is_missing_text("service_zone")).alias("missing_service_zone"),
+        F.count_if(_missing("Borough")).alias("missing_borough"),
+        F.count_if(_missing("Zone")).alias("missing_zone"),
+        F.count_if(_missing("service_zone")).alias("missing_service_zone"),
         F.count_if(untrimmed).alias("untrimmed_text"),
     )
     per_id = per_id.withColumn("duplicate_id", F.when(F.col("n") > 1, F.col("n")).otherwise(F.lit(0)))
@@ -130,7 +137,7 @@ def trip_null_profile(trips: DataFrame) -> DataFrame:
     )
 
 
-def amount_parts() -> F.Column:
+def amount_parts() -> Column:
     """Sum of the money parts of total_amount, null parts taken as 0."""
     expr = None
     for c in AMOUNT_PART_COLUMNS:

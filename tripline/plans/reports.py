@@ -260,9 +260,7 @@ WHERE NOT EXISTS (SELECT 1 FROM zone_lookup z WHERE CAST(z.LocationID AS BIGINT)
 GROUP BY 1, 2
 """
 
-_ZONE_TOKENS = ", ".join(
-    "'" + t + "'" for t in ["", "N/A", "NA", "n/a", "NULL", "null", "None", "NaN", "nan", "<NA>", "#N/A"]
-)
+_ZONE_TOKENS = ", ".join("'" + t + "'" for t in profiling.DEFECT_MISSING_TOKENS)
 
 
 def _missing(c: str) -> str:
