@@ -446,3 +446,25 @@ def tip_percentage_histogram(silver: DataFrame) -> DataFrame:
         .groupBy(bin_start.cast("double").alias("bin_start"))
         .agg(F.count(F.lit(1)).alias("trips"))
     )
+
+
+def top_zones_by_hour(silver: DataFrame, k: int = 3) -> DataFrame:
+    """The k pickup zones with the most trips in each pickup hour, ties to the smaller id.
+
+    Trips are first aggregated per (hour, zone), so the ranking window runs over
+    at most 24 x zones rows rather than over trips.
+    """
+    per_zone = (
+        _with_hour(silver)
+        .where(F.col("PULocationID").isNotNull())
+        .groupBy("hour_of_day", "PULocationID")
+        .agg(trips_count().alias("trips"))
+    )
+    rank = F.row_number().over(
+        Window.partitionBy("hour_of_day").orderBy(F.desc("trips"), F.asc("PULocationID"))
+    )
+    return (
+        per_zone.withColumn("rank", rank.cast("int"))
+        .where(F.col("rank") <= k)
+        .select("hour_of_day", "rank", "PULocationID", "trips")
+    )

@@ -49,6 +49,7 @@ approx_fare_quantiles_by_hour = _over_silver(summaries.approx_fare_quantiles_by_
 approx_distinct_zone_pairs_by_hour = _over_silver(summaries.approx_distinct_zone_pairs_by_hour)
 approx_median_duration_by_borough_pair = _over_silver(summaries.approx_median_duration_by_borough_pair)
 tip_percentage_histogram = _over_silver(summaries.tip_percentage_histogram)
+top_zones_by_hour = _over_silver(summaries.top_zones_by_hour)
 
 
 # Raw-table reports.
@@ -359,3 +360,12 @@ SELECT file_name, count(*) AS listings, count(DISTINCT url) AS urls,
 FROM ranked GROUP BY 1
 HAVING count(DISTINCT url) > 1 OR count(DISTINCT coalesce(period, chr(0))) > 1
 """
+
+TOP_ZONES_BY_HOUR_SQL = f"""
+SELECT hour_of_day, rank, PULocationID, trips FROM (
+  SELECT hour_of_day, PULocationID, trips,
+         CAST(row_number() OVER (PARTITION BY hour_of_day ORDER BY trips DESC, PULocationID) AS INTEGER) AS rank
+  FROM (SELECT {_HOUR} AS hour_of_day, PULocationID, count(VendorID) AS trips
+        FROM {_S} WHERE PULocationID IS NOT NULL GROUP BY 1, 2))
+WHERE rank <= 3
+"""
