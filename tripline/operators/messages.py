@@ -28,7 +28,7 @@ def classify_messages(messages: DataFrame, keep: list[str] | None = None) -> Dat
     # The result passes through a one-row generator. A later filter on status
     # cannot be pushed below a generator's output, so the optimizer does not
     # copy the parse and the rules into the filter condition, where they would
-    # be evaluated again for every reference.
+    # be evaluated again for every use.
     out = ["status", "vendor_id", "fare", _PARSED]
     return staged.select(*keep, F.inline(F.array(F.struct(*out))))
 

@@ -105,7 +105,7 @@ def amount_mismatch_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.amount_mismatch_trips(TripTables(spark, tables_dir).trips())
 
 
-# Reference SQL (DuckDB dialect) stating each report independently of Spark.
+# Expected results as DuckDB SQL, stating each report independently of Spark.
 
 _S = f"({batch.SILVER_TRIPS_SQL})"
 _nn = batch.sql_nan_to_null

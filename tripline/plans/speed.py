@@ -254,7 +254,7 @@ def bronze_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return land(spark, TripTables(spark, tables_dir).manifest(), f"{folder}/raw", f"{folder}/receipts")
 
 
-# Reference SQL (DuckDB dialect) for the topic reports that need no JSON parsing.
+# Expected results as DuckDB SQL, for the topic reports that need no JSON parsing.
 
 LATE_MESSAGES_SQL = """
 SELECT msg_offset, published_at,
