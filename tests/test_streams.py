@@ -241,3 +241,22 @@ def test_serving_view_combines_both_sides(spark):
         if v in speed_totals:
             assert r.speed_fare == pytest.approx(speed_totals[v])
     assert set(speed_totals) <= set(rows)
+
+
+def test_incremental_gold_equals_batch_and_replays_cleanly(spark, scratch_dir):
+    from tripline.streaming import gold_incremental as gi
+
+    t = TripTables(spark, tables("odd"))
+    trips = t.trips()
+    raw = f"{scratch_dir}/raw"
+    outputs = sl.Outputs(f"{scratch_dir}/out")
+    late = F.coalesce(F.col("passenger_count") >= 2, F.lit(False))
+    for part in (trips.where(~late), trips.where(late)):
+        part.write.mode("append").parquet(raw)
+        sl.await_all([gi.start_gold_incremental(trip_streams.trip_stream(spark, raw), t.zones(), outputs, NOW)])
+    expected = [tuple(r) for r in summaries.gold_summaries_long(cleaning.silver_trips(trips, t.zones())).collect()]
+    first = [tuple(r) for r in gi.read_gold_long(spark, outputs).collect()]
+    assert_same_rows(first, expected)
+    # Replaying the last batch rewrites the same folders and leaves gold unchanged.
+    gi.refresh_batch(t.zones(), outputs)(spark.read.parquet(raw).where(late), 1)
+    assert_same_rows([tuple(r) for r in gi.read_gold_long(spark, outputs).collect()], expected)

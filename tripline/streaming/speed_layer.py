@@ -43,7 +43,7 @@ class Outputs:
         return f"{self.root}/checkpoints/{name}"
 
 
-def _trigger(writer, trigger: dict | None):
+def apply_trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or DEFAULT_TRIGGER))
 
 
@@ -57,7 +57,7 @@ def start_keyed(
         .option("checkpointLocation", outputs.checkpoint(name))
         .foreachBatch(upsert_writer(outputs.table(name)))
     )
-    return _trigger(writer, trigger).start()
+    return apply_trigger(writer, trigger).start()
 
 
 def start_speed_layer(
@@ -78,7 +78,7 @@ def start_speed_layer(
         .option("path", outputs.table("rejects"))
         .option("checkpointLocation", outputs.checkpoint("rejects"))
     )
-    rejects_q = _trigger(rejects_writer, trigger).start()
+    rejects_q = apply_trigger(rejects_writer, trigger).start()
     return [totals_q, rejects_q]
 
 

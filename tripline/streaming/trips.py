@@ -11,7 +11,7 @@ from tripline.operators import cleaning, summaries
 from tripline.schemas import TRIP_SCHEMA
 from tripline.sources.keyed import read_latest, upsert_writer
 from tripline.sources.tables import stream_source_path
-from tripline.streaming.speed_layer import Outputs, _trigger, start_keyed
+from tripline.streaming.speed_layer import Outputs, apply_trigger, start_keyed
 
 
 def trip_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -37,7 +37,7 @@ def start_silver_incremental(
         .option("path", outputs.table("silver"))
         .option("checkpointLocation", outputs.checkpoint("silver"))
     )
-    return _trigger(writer, trigger).start()
+    return apply_trigger(writer, trigger).start()
 
 
 def start_hourly_summary(
@@ -90,7 +90,7 @@ def start_daily_summary_upsert(
         .option("checkpointLocation", outputs.checkpoint("daily_summary"))
         .foreachBatch(upsert_writer(outputs.table("daily_summary")))
     )
-    return _trigger(writer, trigger).start()
+    return apply_trigger(writer, trigger).start()
 
 
 def read_daily_summary(spark: SparkSession, outputs: Outputs) -> DataFrame:
