@@ -260,3 +260,23 @@ def test_incremental_gold_equals_batch_and_replays_cleanly(spark, scratch_dir):
     # Replaying the last batch rewrites the same folders and leaves gold unchanged.
     gi.refresh_batch(t.zones(), outputs)(spark.read.parquet(raw).where(late), 1)
     assert_same_rows([tuple(r) for r in gi.read_gold_long(spark, outputs).collect()], expected)
+
+
+def test_streamed_running_totals_match_sequential_sums(spark, scratch_dir):
+    from brute import classify
+    from tripline.streaming import running_totals
+
+    msgs = TripTables(spark, tables("sf0.01")).messages()
+    topic = f"{scratch_dir}/topic"
+    outputs = sl.Outputs(f"{scratch_dir}/out")
+    stage_in_order(msgs, topic, 3, "msg_offset")
+    for _ in range(2):
+        sl.await_all([running_totals.start_running_totals(message_stream(spark, topic, 1), outputs, NOW)])
+    running, expected = {}, []
+    for o, p in sorted((r.msg_offset, r.payload) for r in msgs.collect()):
+        status, v, fare = classify(p)
+        if status == "accepted":
+            running[v] = running.get(v, 0.0) + fare
+            expected.append((o, v, fare, running[v]))
+    actual = [tuple(r) for r in running_totals.read_running_totals(spark, outputs).collect()]
+    assert_same_rows(actual, expected)

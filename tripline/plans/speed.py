@@ -19,7 +19,7 @@ from tripline.sources.keyed import read_latest
 from tripline.sources.landing import land
 from tripline.sources.tables import TripTables
 from tripline.streaming import speed_layer as sl
-from tripline.streaming import topic_metrics, trips as trip_streams
+from tripline.streaming import running_totals, topic_metrics, trips as trip_streams
 from tripline.streaming.topic import message_stream
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -86,6 +86,14 @@ def vendor_total_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sl.served_keys(sl.read_vendor_totals(spark, outputs))
 
 
+def stream_vendor_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per accepted message, the vendor's running total, computed by a stateful stream."""
+    outputs = sl.Outputs(run_folder(spark, "running_totals"))
+    q = running_totals.start_running_totals(_topic_stream(spark, tables_dir), outputs, AVAILABLE_NOW)
+    sl.await_all([q])
+    return running_totals.read_running_totals(spark, outputs)
+
+
 def _keyed_result(outputs: sl.Outputs, spark: SparkSession, name: str, keys: list[str], schema: str):
     return read_latest(spark, outputs.table(name), keys, schema)
 
