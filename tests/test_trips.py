@@ -90,6 +90,7 @@ CASES = [
     ("pickup zone unmatched", {"PULocationID": 266}, True),
     ("payment zero", {"payment_type": 0}, True),
     ("payment null", {"payment_type": None}, True),
+    ("pickup null", {"tpep_pickup_datetime": None}, False),
 ]
 
 
@@ -222,3 +223,8 @@ def test_conform_parses_text_timestamps(spark):
     bad = spark.createDataFrame([("yesterday",)], "tpep_pickup_datetime string")
     with pytest.raises(Exception):
         conform_trips(bad).collect()
+
+
+def test_null_pickup_is_night_before_filtering(spark):
+    row = cleaning.trip_features(trips_df(spark, [trip(tpep_pickup_datetime=None)])).first()
+    assert row.time_of_day == "Night" and row.trip_duration_minutes is None and row.pickup_hour is None
