@@ -280,3 +280,13 @@ def test_streamed_running_totals_match_sequential_sums(spark, scratch_dir):
             expected.append((o, v, fare, running[v]))
     actual = [tuple(r) for r in running_totals.read_running_totals(spark, outputs).collect()]
     assert_same_rows(actual, expected)
+
+
+def test_few_key_state_uses_few_partitions(spark, scratch_dir):
+    import os
+
+    outputs = sl.Outputs(f"{scratch_dir}/out")
+    sl.await_all(sl.start_speed_layer(message_stream(spark, f"{tables('sf0.001')}/trip_messages.parquet"), outputs, NOW))
+    parts = [p for p in os.listdir(f"{outputs.checkpoint('vendor_totals')}/state/0") if p.isdigit()]
+    assert len(parts) == sl.FEW_KEYS_STATE_PARTITIONS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"

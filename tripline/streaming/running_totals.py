@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tripline.operators import messages as ops
-from tripline.streaming.speed_layer import Outputs, apply_trigger
+from tripline.streaming.speed_layer import FEW_KEYS_STATE_PARTITIONS, Outputs, apply_trigger, state_partitions
 
 OUTPUT_SCHEMA = "msg_offset bigint, VendorID bigint, fare double, running_total double"
 STATE_SCHEMA = "total double"
@@ -61,7 +61,8 @@ def start_running_totals(messages: DataFrame, outputs: Outputs, trigger=None) ->
         .option("path", outputs.table("running_totals"))
         .option("checkpointLocation", outputs.checkpoint("running_totals"))
     )
-    return apply_trigger(writer, trigger).start()
+    with state_partitions(messages.sparkSession, FEW_KEYS_STATE_PARTITIONS):
+        return apply_trigger(writer, trigger).start()
 
 
 def read_running_totals(spark, outputs: Outputs) -> DataFrame:

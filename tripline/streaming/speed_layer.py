@@ -16,6 +16,7 @@ query resumes where it stopped and no message is lost or counted twice.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,32 @@ DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
 
 VENDOR_TOTALS_SCHEMA = "VendorID bigint, total_fare double, messages bigint, batch_id bigint"
 
+# State partitions for aggregates over a handful of keys (vendors, statuses,
+# hours). A stateful query keeps the partition count it first started with; a
+# cluster-sized count would open that many mostly empty state stores in every
+# micro-batch. Rows are combined per task before the state shuffle, so a few
+# partitions carry the load whatever the input rate.
+FEW_KEYS_STATE_PARTITIONS = 4
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None):
+    """Starts the queries in this block with ``n`` shuffle (state) partitions.
+
+    The setting is read when a query starts (and kept in its checkpoint from
+    then on), so it is restored for the session right after the start.
+    """
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
+
 
 @dataclass
 class Outputs:
@@ -48,16 +75,25 @@ def apply_trigger(writer, trigger: dict | None):
 
 
 def start_keyed(
-    aggregated: DataFrame, outputs: Outputs, name: str, trigger: dict | None = None
+    aggregated: DataFrame,
+    outputs: Outputs,
+    name: str,
+    trigger: dict | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
-    """Runs a streaming aggregate in update mode into the keyed table ``name``."""
+    """Runs a streaming aggregate in update mode into the keyed table ``name``.
+
+    ``partitions`` sets the state partitions on first start (None: the
+    session's shuffle partitions).
+    """
     writer = (
         aggregated.writeStream.queryName(f"{name}-{outputs.root.rsplit('/', 1)[-1]}")
         .outputMode("update")
         .option("checkpointLocation", outputs.checkpoint(name))
         .foreachBatch(upsert_writer(outputs.table(name)))
     )
-    return apply_trigger(writer, trigger).start()
+    with state_partitions(aggregated.sparkSession, partitions):
+        return apply_trigger(writer, trigger).start()
 
 
 def start_speed_layer(
@@ -70,7 +106,7 @@ def start_speed_layer(
         .groupBy(F.col("vendor_id").alias("VendorID"))
         .agg(F.sum("fare").alias("total_fare"), F.count(F.lit(1)).alias("messages"))
     )
-    totals_q = start_keyed(totals, outputs, "vendor_totals", trigger)
+    totals_q = start_keyed(totals, outputs, "vendor_totals", trigger, FEW_KEYS_STATE_PARTITIONS)
     rejects_writer = (
         ops.rejected(classified)
         .writeStream.outputMode("append")
@@ -119,6 +155,8 @@ __all__ = [
     "Outputs",
     "start_speed_layer",
     "start_keyed",
+    "state_partitions",
+    "FEW_KEYS_STATE_PARTITIONS",
     "await_all",
     "read_vendor_totals",
     "read_rejects",

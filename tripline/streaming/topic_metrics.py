@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripline.functions import trips as fx
 from tripline.operators import messages as ops
-from tripline.streaming.speed_layer import Outputs, start_keyed
+from tripline.streaming.speed_layer import FEW_KEYS_STATE_PARTITIONS, Outputs, start_keyed
 
 # Publish-time windows: one hour wide. Messages up to the allowed lateness
 # behind the latest publish time seen still count; older window state is
@@ -20,7 +20,9 @@ ALLOWED_LATENESS = "2 hours"
 
 def start_status_counts(messages: DataFrame, outputs: Outputs, trigger=None) -> StreamingQuery:
     classified = ops.classify_messages(messages, ["msg_offset", "payload"])
-    return start_keyed(ops.status_counts(classified), outputs, "status_counts", trigger)
+    return start_keyed(
+        ops.status_counts(classified), outputs, "status_counts", trigger, FEW_KEYS_STATE_PARTITIONS
+    )
 
 
 def start_zone_fare_totals(messages: DataFrame, outputs: Outputs, trigger=None) -> StreamingQuery:
@@ -54,7 +56,7 @@ def start_vendor_window_totals(
         .agg(F.count(F.lit(1)).alias("messages"), F.sum("fare").alias("total_fare"))
         .select("VendorID", "window_start", "messages", "total_fare")
     )
-    return start_keyed(windowed, outputs, "vendor_window_totals", trigger)
+    return start_keyed(windowed, outputs, "vendor_window_totals", trigger, FEW_KEYS_STATE_PARTITIONS)
 
 
 def payload_key(payload: str = "payload"):

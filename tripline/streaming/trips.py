@@ -11,7 +11,13 @@ from tripline.operators import cleaning, summaries
 from tripline.schemas import TRIP_SCHEMA
 from tripline.sources.keyed import read_latest, upsert_writer
 from tripline.sources.tables import stream_source_path
-from tripline.streaming.speed_layer import Outputs, apply_trigger, start_keyed
+from tripline.streaming.speed_layer import (
+    FEW_KEYS_STATE_PARTITIONS,
+    Outputs,
+    apply_trigger,
+    start_keyed,
+    state_partitions,
+)
 
 
 def trip_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -54,7 +60,7 @@ def start_hourly_summary(
             summaries.mean("trip_duration_minutes").alias("average_duration_mins"),
         )
     )
-    return start_keyed(hourly, outputs, "hourly_summary", trigger)
+    return start_keyed(hourly, outputs, "hourly_summary", trigger, FEW_KEYS_STATE_PARTITIONS)
 
 
 def read_hourly_summary(spark: SparkSession, outputs: Outputs) -> DataFrame:
@@ -90,7 +96,8 @@ def start_daily_summary_upsert(
         .option("checkpointLocation", outputs.checkpoint("daily_summary"))
         .foreachBatch(upsert_writer(outputs.table("daily_summary")))
     )
-    return apply_trigger(writer, trigger).start()
+    with state_partitions(daily.sparkSession, FEW_KEYS_STATE_PARTITIONS):
+        return apply_trigger(writer, trigger).start()
 
 
 def read_daily_summary(spark: SparkSession, outputs: Outputs) -> DataFrame:
