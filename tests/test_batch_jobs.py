@@ -101,6 +101,8 @@ def test_approx_distinct_pairs_within_five_percent(spark):
 
 
 def test_landing_copies_bytes_and_replaces(spark, scratch_dir):
+    # Files and manifest rows made up for the test, including a repeated row, a
+    # missing mirror and a file that does not exist.
     src = Path(scratch_dir, "src")
     src.mkdir()
     (src / "a.parquet").write_bytes(b"first version")

@@ -131,6 +131,7 @@ def test_late_messages_by_blocks(spark, block_size):
 
 
 def test_vendor_keys_and_display(spark):
+    # Totals made up for the test, some on rounding midpoints.
     totals = spark.createDataFrame(
         [(2, 1234.5), (1, 0.125), (7, 2.675), (6, 1e7 + 0.004)], "VendorID bigint, total_fare double"
     )

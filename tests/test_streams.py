@@ -84,6 +84,7 @@ def test_rejects_keep_payload_bytes(spark):
 
 def test_keyed_upsert_replay_leaves_table_unchanged(spark, scratch_dir):
     path = f"{scratch_dir}/keyed"
+    # Totals made up for the test.
     b0 = spark.createDataFrame([(1, 10.0), (2, 5.0)], "VendorID bigint, total_fare double")
     b1 = spark.createDataFrame([(1, 12.5)], "VendorID bigint, total_fare double")
     upsert_batch(b0, 0, path)
@@ -146,6 +147,7 @@ def test_window_totals_stream_equals_batch(spark, scratch_dir):
 
 
 def test_late_message_within_allowed_lateness_counts(spark, scratch_dir):
+    # Two messages made up for the test; the second is published 110 minutes late.
     t0 = dt.datetime(2023, 2, 3, 12, 0)
     rows1 = [(0, t0, '{"VendorID": 1, "fare_amount": 5}')]
     rows2 = [(1, t0 - dt.timedelta(minutes=110), '{"VendorID": 1, "fare_amount": 7}')]
