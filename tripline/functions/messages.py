@@ -16,7 +16,6 @@ from tripline.functions.trips import col, nan_to_null
 ACCEPTED = "accepted"
 IGNORED = "ignored"
 REJECTED = "rejected"
-STATUSES = [ACCEPTED, IGNORED, REJECTED]
 
 # Store key of a vendor's running fare total, followed by the vendor id.
 VENDOR_KEY_PREFIX = "realtime_fare:vendor:"
@@ -161,20 +160,6 @@ def result_stage() -> dict[str, Column]:
     return {"vendor_id": F.when(ok, F.col("_vendor_id")), "fare": F.when(ok, F.col("_fare_num"))}
 
 
-STAGE_COLUMNS = [
-    "_vendor",
-    "_fare",
-    "_has_vendor",
-    "_has_fare",
-    "_is_object",
-    "_vendor_type",
-    "_fare_type",
-    "_vendor_num",
-    "_fare_num",
-    "_vendor_id",
-]
-
-
 def vendor_key(vendor_id: Column | str = "VendorID") -> Column:
     """Store key of a vendor, e.g. realtime_fare:vendor:2."""
     return F.concat(F.lit(VENDOR_KEY_PREFIX), col(vendor_id).cast("string"))

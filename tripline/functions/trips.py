@@ -68,22 +68,11 @@ def null_if_missing_token(c: Column | str) -> Column:
     return F.when(c.isin(MISSING_TOKENS), F.lit(None).cast("string")).otherwise(c)
 
 
-def is_missing_text(c: Column | str) -> Column:
-    """True when the text is null or a missing-value token."""
-    c = col(c)
-    return c.isNull() | c.isin(MISSING_TOKENS)
-
-
 def nan_to_null(c: Column | str) -> Column:
     """Turns NaN into null so that aggregates skip it like a missing value."""
     return F.nanvl(col(c), F.lit(None).cast("double"))
 
 
-def is_null_or_nan(c: Column | str) -> Column:
-    c = col(c)
-    return c.isNull() | F.isnan(c)
-
-
 def trip_duration_minutes(
     pickup: Column | str = "tpep_pickup_datetime",
     dropoff: Column | str = "tpep_dropoff_datetime",
@@ -160,9 +149,6 @@ def payment_type_name(code: Column | str = "payment_type") -> Column:
 # fails. "keep_condition" is the same test written on bare columns so that the
 # fare and passenger bounds reach the Parquet scan as pushed filters.
 
-CLEANING_RULES = ["duration", "fare", "passengers", "speed"]
-
-
 def passes_duration(minutes: Column | str = "trip_duration_minutes") -> Column:
     m = col(minutes)
     return F.coalesce((m > 0) & (m < MAX_TRIP_MINUTES), F.lit(False))

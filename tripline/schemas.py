@@ -60,15 +60,7 @@ ZONE_SCHEMA = T.StructType(
 # tokens are nulled, then LocationID is cast.
 ZONE_CSV_SCHEMA = T.StructType([T.StructField(f.name, T.StringType()) for f in ZONE_SCHEMA.fields])
 
-# Cleaned zone dimension used by the joins.
-CLEAN_ZONE_SCHEMA = T.StructType(
-    [
-        T.StructField("zone_id", T.LongType()),
-        T.StructField("borough", T.StringType()),
-        T.StructField("zone", T.StringType()),
-        T.StructField("service_zone", T.StringType()),
-    ]
-)
+# Attributes of the cleaned zone dimension, added per role to each trip.
 ZONE_ATTRIBUTES = ["borough", "zone", "service_zone"]
 ZONE_ROLES = (("pickup", "PULocationID"), ("dropoff", "DOLocationID"))
 
