@@ -59,8 +59,18 @@ def field(parsed: Column, name: str) -> Column:
 
 
 def last_entries(parsed: Column) -> Column:
-    """The object's (key, value) entries with each key once, keeping its last value."""
+    """The object's (key, value) entries with each key once, keeping its last value.
+
+    Payloads almost never repeat a key, so the pairwise pass over the entries
+    runs only when a linear distinct count of the keys finds a repeat.
+    """
     entries = F.map_entries(parsed)
+    keys = F.map_keys(parsed)
+    has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+    return F.when(has_repeats, _without_earlier_repeats(entries)).otherwise(entries)
+
+
+def _without_earlier_repeats(entries: Column) -> Column:
     return F.filter(
         entries,
         lambda e, i: ~F.exists(
