@@ -292,3 +292,20 @@ def test_few_key_state_uses_few_partitions(spark, scratch_dir):
     parts = [p for p in os.listdir(f"{outputs.checkpoint('vendor_totals')}/state/0") if p.isdigit()]
     assert len(parts) == sl.FEW_KEYS_STATE_PARTITIONS
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Asia/Kolkata"])
+def test_window_start_is_wall_clock_hour_in_any_zone(spark, scratch_dir, zone):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        # Made up for the test: one message inside New York's spring-forward gap.
+        rows = [(0, dt.datetime(2023, 3, 12, 2, 30, 5), '{"VendorID": 1, "fare_amount": 5}')]
+        topic = f"{scratch_dir}/topic"
+        spark.createDataFrame(rows, "msg_offset bigint, published_at timestamp_ntz, payload string").write.parquet(topic)
+        outputs = sl.Outputs(f"{scratch_dir}/out")
+        sl.await_all([topic_metrics.start_vendor_window_totals(message_stream(spark, topic), outputs, NOW)])
+        got = [r.window_start for r in read_latest(spark, outputs.table("vendor_window_totals"), ["VendorID", "window_start"]).collect()]
+        assert got == [dt.datetime(2023, 3, 12, 2, 0)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

@@ -126,6 +126,7 @@ def test_duration_ignores_session_time_zone(spark, zone):
         out = cleaning.silver_trips(trips_df(spark, rows), zones_df(spark)).first()
         assert out.trip_duration_minutes == 60.0
         assert out.time_of_day == "Night"
+        assert cleaning.trip_features(trips_df(spark, rows)).first().pickup_hour == 2
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
 

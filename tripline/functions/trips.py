@@ -121,6 +121,12 @@ def wall_clock_instant(ts: Column | str) -> Column:
     return F.timestamp_micros(micros)
 
 
+def hour_start(ts: Column | str) -> Column:
+    """The wall-clock timestamp cut to the start of its hour, without the session time zone."""
+    c = col(ts)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+
+
 def day_of_week(pickup: Column | str = "tpep_pickup_datetime") -> Column:
     """1 for Monday to 7 for Sunday."""
     return F.weekday(col(pickup)) + 1

@@ -51,7 +51,7 @@ def start_vendor_window_totals(
         .groupBy(
             F.col("vendor_id").alias("VendorID"),
             F.window("_event_time", window).alias("_w"),
-            F.date_trunc("hour", "published_at").cast("timestamp_ntz").alias("window_start"),
+            fx.hour_start("published_at").alias("window_start"),
         )
         .agg(F.count(F.lit(1)).alias("messages"), F.sum("fare").alias("total_fare"))
         .select("VendorID", "window_start", "messages", "total_fare")
