@@ -17,10 +17,13 @@ from pyspark.sql import types as T
 
 from tripline.functions import trips as fx
 
-# Relative accuracy settings of the approximate aggregates: percentile_approx
-# keeps ranks within 1/accuracy of the row count; approx_count_distinct has a
-# relative standard deviation of rsd.
-QUANTILE_ACCURACY = 10_000
+# Accuracy of the approximate aggregates. percentile_approx keeps ranks within
+# 1/accuracy of the group's row count: 1,000 gives 0.1 %, ten times inside the
+# 1 % the quantile reports promise, while each task's per-group sketch, which
+# is what the shuffle carries, stays small. approx_count_distinct has a relative
+# standard deviation of rsd: 1 % keeps a 5 % bound five deviations away (its
+# dense sketch is about 12 KB per group and task).
+QUANTILE_ACCURACY = 1_000
 DISTINCT_RSD = 0.01
 
 AIRPORT_SERVICE_ZONE = "Airports"
