@@ -309,3 +309,17 @@ def test_window_start_is_wall_clock_hour_in_any_zone(spark, scratch_dir, zone):
         assert got == [dt.datetime(2023, 3, 12, 2, 0)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_dedup_with_one_hot_payload(spark, scratch_dir):
+    # Made up for the test: one payload repeated in every file, next to distinct ones.
+    hot = '{"VendorID": 2, "fare_amount": 10.0}'
+    rows = [(i, dt.datetime(2023, 2, 1), hot if i % 3 else f'{{"VendorID": 1, "fare_amount": {i}}}') for i in range(600)]
+    schema = "msg_offset bigint, published_at timestamp_ntz, payload string"
+    topic = f"{scratch_dir}/topic"
+    for lo in range(0, 600, 200):
+        spark.createDataFrame(rows[lo:lo + 200], schema).repartition(3).write.mode("append").parquet(topic)
+    outputs = sl.Outputs(f"{scratch_dir}/out")
+    sl.await_all([topic_metrics.start_dedup_vendor_totals(message_stream(spark, topic, 1), outputs, NOW)])
+    got = {r.VendorID: r.total_fare for r in read_latest(spark, outputs.table("dedup_vendor_totals"), ["VendorID"]).collect()}
+    assert got == {2: 10.0, 1: float(sum(i for i in range(600) if i % 3 == 0 and i > 0))}

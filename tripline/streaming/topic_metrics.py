@@ -68,12 +68,39 @@ def payload_key(payload: str = "payload"):
     return F.unhex(F.sha2(F.col(payload), 256))
 
 
+def first_copies_per_partition():
+    """A ``mapInPandas`` function keeping the first row per payload digest in each partition.
+
+    Stateless and vectorized; it runs before the state shuffle so that a payload
+    repeated many times reaches its state task at most once per input partition.
+    Built here so executors receive it by value.
+    """
+
+    def keep_first(batches):
+        seen = set()
+        for frame in batches:
+            keys = frame["_payload_key"].map(bytes)
+            fresh = ~keys.duplicated() & ~keys.isin(seen)
+            seen.update(keys[fresh])
+            yield frame[fresh.to_numpy()]
+
+    return keep_first
+
+
 def start_dedup_vendor_totals(messages: DataFrame, outputs: Outputs, trigger=None) -> StreamingQuery:
-    """Vendor totals counting each distinct payload text once, across restarts."""
-    distinct = messages.withColumn("_payload_key", payload_key()).dropDuplicates(["_payload_key"])
-    classified = ops.classify_messages(distinct, ["msg_offset", "payload"])
+    """Vendor totals counting each distinct payload text once, across restarts.
+
+    Messages are classified first (in the JVM, once); only the small
+    (digest, status, vendor, fare) rows go through the per-partition
+    de-duplication and then the stateful one, whose state is one 32-byte
+    digest per payload ever seen.
+    """
+    classified = ops.classify_messages(messages.withColumn("_payload_key", payload_key()), ["_payload_key", "payload"])
+    small = classified.select("_payload_key", "status", "vendor_id", "fare")
+    local = small.mapInPandas(first_copies_per_partition(), small.schema)
+    distinct = local.dropDuplicates(["_payload_key"])
     totals = (
-        ops.accepted(classified)
+        ops.accepted(distinct)
         .groupBy(F.col("vendor_id").alias("VendorID"))
         .agg(F.sum("fare").alias("total_fare"))
     )
