@@ -323,3 +323,41 @@ def test_dedup_with_one_hot_payload(spark, scratch_dir):
     sl.await_all([topic_metrics.start_dedup_vendor_totals(message_stream(spark, topic, 1), outputs, NOW)])
     got = {r.VendorID: r.total_fare for r in read_latest(spark, outputs.table("dedup_vendor_totals"), ["VendorID"]).collect()}
     assert got == {2: 10.0, 1: float(sum(i for i in range(600) if i % 3 == 0 and i > 0))}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_rejects_are_exactly_the_rejected_offsets(spark, scale):
+    from brute import classify
+
+    raw = {r.msg_offset: r.payload for r in TripTables(spark, tables(scale)).messages().collect()}
+    expected = sorted((o, p) for o, p in raw.items() if classify(p)[0] == "rejected")
+    assert sorted(tuple(r) for r in speed.speed_layer_rejects(spark, tables(scale)).collect()) == expected
+
+
+def test_served_keys_match_plain_python_totals(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    expected = {
+        f"realtime_fare:vendor:{v}": (t, str(Decimal(repr(t)).quantize(Decimal("0.01"), ROUND_HALF_UP)))
+        for v, t in expected_vendor_totals(spark, "sf0.01")
+    }
+    rows = {r.key_name: (r.total_fare, r.total_display) for r in speed.vendor_total_keys(spark, tables("sf0.01")).collect()}
+    assert rows.keys() == expected.keys()
+    for k, (total, display) in rows.items():
+        assert total == pytest.approx(expected[k][0])
+        assert display == expected[k][1]
+
+
+def test_serving_batch_side_equals_silver_sums(spark):
+    import duckdb
+
+    con = duckdb.connect()
+    for name in ("trip_records", "zone_lookup"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables('sf0.01')}/{name}.parquet')")
+    sums = dict(con.execute(
+        f"SELECT VendorID, sum(fare_amount) FROM ({batch.SILVER_TRIPS_SQL}) WHERE VendorID IS NOT NULL GROUP BY 1"
+    ).fetchall())
+    rows = {r.VendorID: r.batch_fare for r in speed.serving_vendor_fares(spark, tables("sf0.01")).collect()}
+    for v, s in sums.items():
+        assert rows[v] == pytest.approx(s)
+    assert all(rows[v] is None for v in rows if v not in sums)
