@@ -1,14 +1,15 @@
 """The speed layer: running fare totals per vendor from the trip topic.
 
-Two checkpointed queries read the same topic:
+Two chained, checkpointed queries:
 
-* totals: accepted messages, summed per vendor in Spark's state store (no
-  watermark, so totals start at 0 and never expire). In update mode each
-  micro-batch carries the new absolute totals of the vendors it changed, and
-  they are upserted into a keyed table; replaying a batch rewrites the same
-  values, so a retried sink write cannot double-count.
-* rejects: every rejected message with its raw payload, appended to a Parquet
-  folder by the exactly-once file sink.
+* classifier: parses each message once and appends its status, vendor and
+  fare (and, for rejected messages, the raw payload) to a classified table
+  through the exactly-once file sink. Its rejected rows are the rejects table.
+* totals: streams the classified table's committed files, sums accepted fares
+  per vendor in Spark's state store (no watermark, so totals start at 0 and
+  never expire) and, in update mode, upserts each micro-batch's new absolute
+  totals into a keyed table; replaying a batch rewrites the same values, so a
+  retried sink write cannot double-count.
 
 Offsets and state are committed together in the checkpoint, so a restarted
 query resumes where it stopped and no message is lost or counted twice.
@@ -23,12 +24,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tripline.functions.messages import ACCEPTED, REJECTED
 from tripline.operators import messages as ops
 from tripline.sources.keyed import read_latest, upsert_writer
 
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
 
 VENDOR_TOTALS_SCHEMA = "VendorID bigint, total_fare double, messages bigint, batch_id bigint"
+CLASSIFIED_SCHEMA = (
+    "msg_offset bigint, published_at timestamp_ntz, vendor_id bigint, fare double,"
+    " payload string, status string"
+)
 
 # State partitions for aggregates over a handful of keys (vendors, statuses,
 # hours). A stateful query keeps the partition count it first started with; a
@@ -96,26 +102,61 @@ def start_keyed(
         return apply_trigger(writer, trigger).start()
 
 
-def start_speed_layer(
-    messages: DataFrame, outputs: Outputs, trigger: dict | None = None
-) -> list[StreamingQuery]:
-    """Starts the totals and rejects queries over a message stream."""
-    classified = ops.classify_messages(messages, ["msg_offset", "payload"])
+def start_classifier(messages: DataFrame, outputs: Outputs, trigger: dict | None = None) -> StreamingQuery:
+    """Parses each message once and appends its status to the classified table.
+
+    Rows keep offset, publish time, vendor and fare; the raw payload is kept
+    for rejected messages only, so the table doubles as the rejects table. The
+    exactly-once file sink partitions it by status.
+    """
+    classified = ops.classify_messages(messages, ["msg_offset", "published_at", "payload"])
+    rows = classified.select(
+        "msg_offset",
+        "published_at",
+        "vendor_id",
+        "fare",
+        F.when(F.col("status") == REJECTED, F.col("payload")).alias("payload"),
+        "status",
+    )
+    writer = (
+        rows.writeStream.outputMode("append")
+        .format("parquet")
+        .partitionBy("status")
+        .option("path", outputs.table("classified"))
+        .option("checkpointLocation", outputs.checkpoint("classified"))
+    )
+    return apply_trigger(writer, trigger).start()
+
+
+def classified_stream(spark: SparkSession, outputs: Outputs) -> DataFrame:
+    """The classified table as a stream of committed files only (the sink's log)."""
+    return spark.readStream.schema(CLASSIFIED_SCHEMA).parquet(outputs.table("classified"))
+
+
+def start_totals(spark: SparkSession, outputs: Outputs, trigger: dict | None = None) -> StreamingQuery:
+    """Sums accepted fares per vendor in the state store and upserts absolute totals."""
     totals = (
-        ops.accepted(classified)
+        classified_stream(spark, outputs)
+        .where(F.col("status") == ACCEPTED)
         .groupBy(F.col("vendor_id").alias("VendorID"))
         .agg(F.sum("fare").alias("total_fare"), F.count(F.lit(1)).alias("messages"))
     )
-    totals_q = start_keyed(totals, outputs, "vendor_totals", trigger, FEW_KEYS_STATE_PARTITIONS)
-    rejects_writer = (
-        ops.rejected(classified)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", outputs.table("rejects"))
-        .option("checkpointLocation", outputs.checkpoint("rejects"))
-    )
-    rejects_q = apply_trigger(rejects_writer, trigger).start()
-    return [totals_q, rejects_q]
+    return start_keyed(totals, outputs, "vendor_totals", trigger, FEW_KEYS_STATE_PARTITIONS)
+
+
+def start_speed_layer(
+    messages: DataFrame, outputs: Outputs, trigger: dict | None = None
+) -> list[StreamingQuery]:
+    """Starts the classifier and the totals stream over a message stream.
+
+    With an ``availableNow`` trigger the classifier finishes before the totals
+    stream starts, so the totals see every message available now; with a
+    processing-time trigger both run side by side.
+    """
+    classifier = start_classifier(messages, outputs, trigger)
+    if trigger and (trigger.get("availableNow") or trigger.get("once")):
+        await_all([classifier])
+    return [classifier, start_totals(messages.sparkSession, outputs, trigger)]
 
 
 def await_all(queries: list[StreamingQuery], timeout_s: float | None = None) -> None:
@@ -137,8 +178,18 @@ def read_vendor_totals(spark: SparkSession, outputs: Outputs) -> DataFrame:
     return latest.select(F.col("VendorID").cast("long"), "total_fare")
 
 
+def read_classified(spark: SparkSession, outputs: Outputs) -> DataFrame:
+    """Every message processed so far with its status, vendor and fare."""
+    return spark.read.schema(CLASSIFIED_SCHEMA).parquet(outputs.table("classified"))
+
+
 def read_rejects(spark: SparkSession, outputs: Outputs) -> DataFrame:
-    return spark.read.schema("msg_offset bigint, payload string").parquet(outputs.table("rejects"))
+    """Rejected messages with their raw payload text."""
+    return (
+        read_classified(spark, outputs)
+        .where(F.col("status") == REJECTED)
+        .select("msg_offset", "payload")
+    )
 
 
 def served_keys(totals: DataFrame) -> DataFrame:
@@ -154,6 +205,9 @@ def run_once(spark: SparkSession, messages: DataFrame, outputs: Outputs) -> None
 __all__ = [
     "Outputs",
     "start_speed_layer",
+    "start_classifier",
+    "start_totals",
+    "read_classified",
     "start_keyed",
     "state_partitions",
     "FEW_KEYS_STATE_PARTITIONS",
