@@ -58,6 +58,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parses the command line, runs one job and returns the process exit code."""
     args = _parser().parse_args(argv)
     spark = build_session(args.master)
     if args.command == "refresh":

@@ -59,6 +59,7 @@ MAX_PASSENGERS = 6.0
 MAX_SPEED_MPH = 100.0
 
 def col(c: Column | str) -> Column:
+    """A column given by name or as a Column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -156,21 +157,25 @@ def payment_type_name(code: Column | str = "payment_type") -> Column:
 # fare and passenger bounds reach the Parquet scan as pushed filters.
 
 def passes_duration(minutes: Column | str = "trip_duration_minutes") -> Column:
+    """0 < minutes < 1440; null fails."""
     m = col(minutes)
     return F.coalesce((m > 0) & (m < MAX_TRIP_MINUTES), F.lit(False))
 
 
 def passes_fare(fare: Column | str = "fare_amount") -> Column:
+    """fare_amount > 0; null and NaN fail."""
     f = col(fare)
     return F.coalesce((f > 0) & ~F.isnan(f), F.lit(False))
 
 
 def passes_passengers(passengers: Column | str = "passenger_count") -> Column:
+    """1 <= passenger_count <= 6; null and NaN fail."""
     p = col(passengers)
     return F.coalesce((p >= MIN_PASSENGERS) & (p <= MAX_PASSENGERS) & ~F.isnan(p), F.lit(False))
 
 
 def passes_speed(speed: Column | str = "average_speed_mph") -> Column:
+    """average_speed_mph < 100; null (zero duration) and NaN fail."""
     s = col(speed)
     return F.coalesce((s < MAX_SPEED_MPH) & ~F.isnan(s), F.lit(False))
 

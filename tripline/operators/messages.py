@@ -41,6 +41,7 @@ def message_status(messages: DataFrame) -> DataFrame:
 
 
 def accepted(classified: DataFrame) -> DataFrame:
+    """Messages whose status is accepted."""
     return classified.where(F.col("status") == mx.ACCEPTED)
 
 
@@ -59,6 +60,7 @@ def vendor_fare_totals(classified: DataFrame) -> DataFrame:
 
 
 def status_counts(classified: DataFrame) -> DataFrame:
+    """Messages per status."""
     return classified.groupBy("status").agg(F.count(F.lit(1)).alias("messages"))
 
 

@@ -33,6 +33,7 @@ TIP_BIN_CAP = 100.0
 
 
 def trips_count() -> Column:
+    """Trips as counted throughout: rows with a non-null VendorID."""
     return F.count("VendorID")
 
 
@@ -134,6 +135,7 @@ GOLD_KEYS = {
 
 
 def check_summary_names(names) -> None:
+    """Raises ValueError for any name that is not a gold summary."""
     unknown = [n for n in names if n not in GOLD_SUMMARIES]
     if unknown:
         raise ValueError(f"unknown summary names {unknown}; expected {sorted(GOLD_SUMMARIES)}")
@@ -215,6 +217,7 @@ def from_long(long: DataFrame, name: str) -> DataFrame:
 
 
 def time_of_day_summary(silver: DataFrame) -> DataFrame:
+    """Trips, mean fare and mean duration per time-of-day period."""
     return silver.groupBy("time_of_day").agg(
         trips_count().alias("trips"),
         mean("fare_amount").alias("average_fare"),
@@ -223,6 +226,7 @@ def time_of_day_summary(silver: DataFrame) -> DataFrame:
 
 
 def daily_hour_summary(silver: DataFrame) -> DataFrame:
+    """Trips, mean fare and mean duration per pickup date and hour."""
     return (
         silver.withColumns({"pickup_date": fx.pickup_date(), "hour_of_day": fx.pickup_hour()})
         .groupBy("pickup_date", "hour_of_day")
@@ -235,6 +239,7 @@ def daily_hour_summary(silver: DataFrame) -> DataFrame:
 
 
 def zone_pair_summary(silver: DataFrame) -> DataFrame:
+    """Trips, mean fare and mean duration per (pickup, dropoff) zone id pair; null ids group together."""
     return silver.groupBy("PULocationID", "DOLocationID").agg(
         trips_count().alias("trips"),
         mean("fare_amount").alias("average_fare"),
@@ -259,6 +264,7 @@ def top_pickup_zones(silver: DataFrame, n: int = 10) -> DataFrame:
 
 
 def vendor_daily_fares(silver: DataFrame) -> DataFrame:
+    """Trips and fare and tip totals per vendor and pickup date (rows with a vendor)."""
     return (
         silver.where(F.col("VendorID").isNotNull())
         .withColumn("pickup_date", fx.pickup_date())
@@ -272,6 +278,7 @@ def vendor_daily_fares(silver: DataFrame) -> DataFrame:
 
 
 def payment_by_time_of_day(silver: DataFrame) -> DataFrame:
+    """Trips and mean tip percentage per time-of-day period and named payment type."""
     return (
         silver.withColumn("payment_type_name", fx.payment_type_name())
         .where(F.col("payment_type_name").isNotNull())
@@ -281,6 +288,7 @@ def payment_by_time_of_day(silver: DataFrame) -> DataFrame:
 
 
 def borough_tip_summary(silver: DataFrame) -> DataFrame:
+    """Trips, mean fare and mean tip percentage per known pickup borough."""
     return (
         silver.where(F.col("pickup_borough").isNotNull())
         .groupBy("pickup_borough")
@@ -293,6 +301,7 @@ def borough_tip_summary(silver: DataFrame) -> DataFrame:
 
 
 def hourly_speed_summary(silver: DataFrame) -> DataFrame:
+    """Trips, mean speed and mean distance per pickup hour of day."""
     return (
         _with_hour(silver)
         .groupBy("hour_of_day")
@@ -316,6 +325,7 @@ def distance_band(distance: Column | str = "trip_distance") -> Column:
 
 
 def distance_band_summary(silver: DataFrame) -> DataFrame:
+    """Trips, mean fare and mean duration per one-mile distance band."""
     return (
         silver.withColumn("band", distance_band())
         .groupBy("band")
@@ -348,6 +358,7 @@ def airport_trips_summary(silver: DataFrame) -> DataFrame:
 
 
 def borough_pair_by_time_of_day(silver: DataFrame) -> DataFrame:
+    """Trips and mean fare per directed borough pair and time-of-day period."""
     return (
         silver.where(F.col("pickup_borough").isNotNull() & F.col("dropoff_borough").isNotNull())
         .groupBy("pickup_borough", "dropoff_borough", "time_of_day")
@@ -356,6 +367,7 @@ def borough_pair_by_time_of_day(silver: DataFrame) -> DataFrame:
 
 
 def vendor_hourly_summary(silver: DataFrame) -> DataFrame:
+    """Trips, mean fare and mean duration per vendor and pickup hour."""
     return (
         _with_hour(silver)
         .where(F.col("VendorID").isNotNull())
@@ -369,6 +381,7 @@ def vendor_hourly_summary(silver: DataFrame) -> DataFrame:
 
 
 def revenue_by_borough(silver: DataFrame) -> DataFrame:
+    """Trips and totals of charged amount and fare per known pickup borough."""
     return (
         silver.where(F.col("pickup_borough").isNotNull())
         .groupBy("pickup_borough")
@@ -381,6 +394,7 @@ def revenue_by_borough(silver: DataFrame) -> DataFrame:
 
 
 def weekday_hour_summary(silver: DataFrame) -> DataFrame:
+    """Trips and mean fare per day of week (1 = Monday) and pickup hour."""
     return (
         silver.withColumns({"day_of_week": fx.day_of_week(), "hour_of_day": fx.pickup_hour()})
         .groupBy("day_of_week", "hour_of_day")
@@ -428,6 +442,7 @@ def approx_distinct_zone_pairs_by_hour(silver: DataFrame, rsd: float = DISTINCT_
 def approx_median_duration_by_borough_pair(
     silver: DataFrame, accuracy: int = QUANTILE_ACCURACY
 ) -> DataFrame:
+    """Exact trips and approximate median duration per directed borough pair."""
     return (
         silver.where(F.col("pickup_borough").isNotNull() & F.col("dropoff_borough").isNotNull())
         .groupBy("pickup_borough", "dropoff_borough")

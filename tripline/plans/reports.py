@@ -56,52 +56,64 @@ top_zones_by_hour = _over_silver(summaries.top_zones_by_hour)
 
 
 def zone_lookup_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The zone dimension as the joins read it: renamed, missing-value tokens nulled."""
     return enrich.clean_zone_lookup(TripTables(spark, tables_dir).zones())
 
 
 def trips_with_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw trips with pickup and dropoff zone attributes, before features or filters."""
     t = TripTables(spark, tables_dir)
     return enrich.trips_with_zones(t.trips(), t.zones())
 
 
 def trip_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw trips with duration, speed, tip percentage, pickup hour and time of day."""
     return cleaning.trip_features(TripTables(spark, tables_dir).trips())
 
 
 def cleaning_rule_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw trips failing each cleaning rule, and failing any."""
     return cleaning.cleaning_rule_counts(TripTables(spark, tables_dir).trips())
 
 
 def payment_code_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw trips per payment code with the code's name."""
     return profiling.payment_code_counts(TripTables(spark, tables_dir).trips())
 
 
 def unmatched_zone_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pickup and dropoff ids without a lookup row, with their trip counts."""
     t = TripTables(spark, tables_dir)
     return profiling.unmatched_zone_ids(t.trips(), t.zones())
 
 
 def zone_lookup_defects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated ids, missing names and untrimmed text in the zone lookup."""
     return profiling.zone_lookup_defects(TripTables(spark, tables_dir).zones())
 
 
 def raw_trip_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw records occurring more than once, with their number of copies."""
     return profiling.raw_trip_duplicates(TripTables(spark, tables_dir).trips())
 
 
 def distinct_trip_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw trips with exact repeats removed."""
     return profiling.distinct_trip_records(TripTables(spark, tables_dir).trips())
 
 
 def late_trip_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw trips picked up outside the January 2023 service month."""
     return profiling.late_trip_records(TripTables(spark, tables_dir).trips())
 
 
 def trip_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null and NaN counts of every raw trip column."""
     return profiling.trip_null_profile(TripTables(spark, tables_dir).trips())
 
 
 def amount_mismatch_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw trips whose total differs from the sum of its parts by more than a cent."""
     return profiling.amount_mismatch_trips(TripTables(spark, tables_dir).trips())
 
 
@@ -322,11 +334,13 @@ WHERE total_amount IS NULL OR {_is_nan('total_amount')} OR {_ANY_PART_NAN}
 
 
 def silver_quality_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows, silver rows and failures per cleaning rule for each pickup date."""
     t = TripTables(spark, tables_dir)
     return cleaning.quality_by_date(t.trips(), t.zones())
 
 
 def manifest_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Manifest file names listed with several URLs or periods."""
     return landing.manifest_conflicts(TripTables(spark, tables_dir).manifest())
 
 

@@ -42,26 +42,32 @@ def run_speed_layer(spark: SparkSession, topic_path: str, outputs: sl.Outputs) -
 
 
 def message_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status, vendor and fare of every message on the topic table."""
     return ops.message_status(TripTables(spark, tables_dir).messages())
 
 
 def vendor_fare_totals_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted messages and fare totals per vendor over the whole topic table."""
     return ops.vendor_fare_totals(_classified(spark, tables_dir))
 
 
 def vendor_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per accepted message, the vendor's fare total right after it, by offset."""
     return ops.vendor_running_totals(_classified(spark, tables_dir))
 
 
 def late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages published earlier than a message ahead of them, with how late."""
     return ops.late_messages(TripTables(spark, tables_dir).messages())
 
 
 def resent_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payload texts published under two or more offsets."""
     return ops.resent_messages(TripTables(spark, tables_dir).messages())
 
 
 def message_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages per top-level field and JSON type; non-objects counted apart."""
     return ops.message_field_profile(TripTables(spark, tables_dir).messages())
 
 
@@ -69,18 +75,21 @@ def message_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def speed_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the speed layer over the topic table; the served total per vendor."""
     outputs = sl.Outputs(run_folder(spark, "speed_layer"))
     run_speed_layer(spark, TripTables(spark, tables_dir).path("trip_messages"), outputs)
     return sl.read_vendor_totals(spark, outputs)
 
 
 def speed_layer_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the speed layer and returns its rejects table."""
     outputs = sl.Outputs(run_folder(spark, "speed_layer"))
     run_speed_layer(spark, TripTables(spark, tables_dir).path("trip_messages"), outputs)
     return sl.read_rejects(spark, outputs)
 
 
 def vendor_total_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the speed layer and returns each vendor's store key and display text."""
     outputs = sl.Outputs(run_folder(spark, "speed_layer"))
     run_speed_layer(spark, TripTables(spark, tables_dir).path("trip_messages"), outputs)
     return sl.served_keys(sl.read_vendor_totals(spark, outputs))
@@ -99,6 +108,7 @@ def _keyed_result(outputs: sl.Outputs, spark: SparkSession, name: str, keys: lis
 
 
 def stream_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages per status, kept by a stream over the topic."""
     outputs = sl.Outputs(run_folder(spark, "status_counts"))
     q = topic_metrics.start_status_counts(_topic_stream(spark, tables_dir), outputs, AVAILABLE_NOW)
     sl.await_all([q])
@@ -108,6 +118,7 @@ def stream_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_zone_fare_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted messages and fares per pickup zone, kept by a stream over the topic."""
     outputs = sl.Outputs(run_folder(spark, "zone_fare_totals"))
     q = topic_metrics.start_zone_fare_totals(_topic_stream(spark, tables_dir), outputs, AVAILABLE_NOW)
     sl.await_all([q])
@@ -121,6 +132,7 @@ def stream_zone_fare_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_vendor_window_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted messages and fares per vendor and publish hour, with a watermark."""
     outputs = sl.Outputs(run_folder(spark, "vendor_window_totals"))
     q = topic_metrics.start_vendor_window_totals(_topic_stream(spark, tables_dir), outputs, AVAILABLE_NOW)
     sl.await_all([q])
@@ -134,6 +146,7 @@ def stream_vendor_window_totals(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def stream_dedup_vendor_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vendor fare totals counting each distinct payload text once."""
     outputs = sl.Outputs(run_folder(spark, "dedup_vendor_totals"))
     q = topic_metrics.start_dedup_vendor_totals(_topic_stream(spark, tables_dir), outputs, AVAILABLE_NOW)
     sl.await_all([q])
@@ -154,6 +167,7 @@ def _trip_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_silver_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Builds silver as a stream over the raw trip files and returns it."""
     outputs = sl.Outputs(run_folder(spark, "silver_stream"))
     zones = TripTables(spark, tables_dir).zones()
     q = trip_streams.start_silver_incremental(_trip_stream(spark, tables_dir), zones, outputs, AVAILABLE_NOW)
@@ -162,6 +176,7 @@ def stream_silver_incremental(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def stream_hourly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hourly gold summary kept by a stream over the raw trip files."""
     outputs = sl.Outputs(run_folder(spark, "hourly_stream"))
     zones = TripTables(spark, tables_dir).zones()
     q = trip_streams.start_hourly_summary(_trip_stream(spark, tables_dir), zones, outputs, AVAILABLE_NOW)
@@ -170,6 +185,7 @@ def stream_hourly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_summary_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and fare total per pickup date, upserted by a stream over the raw trip files."""
     outputs = sl.Outputs(run_folder(spark, "daily_upsert"))
     zones = TripTables(spark, tables_dir).zones()
     q = trip_streams.start_daily_summary_upsert(_trip_stream(spark, tables_dir), zones, outputs, AVAILABLE_NOW)
@@ -197,6 +213,7 @@ def publish_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_silver_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every silver trip as one flat JSON message."""
     t = TripTables(spark, tables_dir)
     return publish.encode_messages(cleaning.silver_trips(t.trips(), t.zones()))
 

@@ -21,6 +21,7 @@ from tripline.schemas import (
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of table ``name`` in folder ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

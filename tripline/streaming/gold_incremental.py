@@ -170,4 +170,5 @@ def start_gold_incremental(
 
 
 def read_gold_long(spark, outputs: Outputs) -> DataFrame:
+    """The long gold table as last written by the incremental refresh."""
     return spark.read.parquet(_paths(outputs)["long"])

@@ -48,6 +48,7 @@ def make_running_total_step():
 
 
 def start_running_totals(messages: DataFrame, outputs: Outputs, trigger=None) -> StreamingQuery:
+    """Starts the stateful running-total stream over a message stream."""
     classified = ops.classify_messages(messages, ["msg_offset", "payload"])
     accepted = ops.accepted(classified).select(
         "msg_offset", F.col("vendor_id").alias("VendorID"), "fare"
@@ -66,4 +67,5 @@ def start_running_totals(messages: DataFrame, outputs: Outputs, trigger=None) ->
 
 
 def read_running_totals(spark, outputs: Outputs) -> DataFrame:
+    """Rows written so far by the running-total stream."""
     return spark.read.schema(OUTPUT_SCHEMA).parquet(outputs.table("running_totals"))

@@ -77,6 +77,7 @@ class Outputs:
 
 
 def apply_trigger(writer, trigger: dict | None):
+    """Applies a trigger given as keyword arguments (default: every 10 seconds)."""
     return writer.trigger(**(trigger or DEFAULT_TRIGGER))
 
 

@@ -19,6 +19,7 @@ ALLOWED_LATENESS = "2 hours"
 
 
 def start_status_counts(messages: DataFrame, outputs: Outputs, trigger=None) -> StreamingQuery:
+    """Starts a stream counting messages per status into a keyed table."""
     classified = ops.classify_messages(messages, ["msg_offset", "payload"])
     return start_keyed(
         ops.status_counts(classified), outputs, "status_counts", trigger, FEW_KEYS_STATE_PARTITIONS
@@ -26,6 +27,7 @@ def start_status_counts(messages: DataFrame, outputs: Outputs, trigger=None) ->
 
 
 def start_zone_fare_totals(messages: DataFrame, outputs: Outputs, trigger=None) -> StreamingQuery:
+    """Starts a stream of accepted fares per pickup zone into a keyed table."""
     classified = ops.classify_messages(messages, ["msg_offset", "payload"])
     return start_keyed(ops.zone_fare_totals(classified), outputs, "zone_fare_totals", trigger)
 

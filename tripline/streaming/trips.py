@@ -64,6 +64,7 @@ def start_hourly_summary(
 
 
 def read_hourly_summary(spark: SparkSession, outputs: Outputs) -> DataFrame:
+    """The hourly summary as last upserted, in hour order."""
     return (
         read_latest(
             spark,
@@ -101,6 +102,7 @@ def start_daily_summary_upsert(
 
 
 def read_daily_summary(spark: SparkSession, outputs: Outputs) -> DataFrame:
+    """The per-date table as last upserted."""
     return read_latest(
         spark,
         outputs.table("daily_summary"),
