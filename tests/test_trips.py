@@ -229,3 +229,26 @@ def test_conform_parses_text_timestamps(spark):
 def test_null_pickup_is_night_before_filtering(spark):
     row = cleaning.trip_features(trips_df(spark, [trip(tpep_pickup_datetime=None)])).first()
     assert row.time_of_day == "Night" and row.trip_duration_minutes is None and row.pickup_hour is None
+
+
+def test_files_with_drifted_types_read_together(spark, scratch_dir):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from tripline.sources.tables import read_trip_files
+
+    base = trips_df(spark, [trip(), trip(passenger_count=2.0)])
+    # Made up for the test: an older upload with integer passengers and no airport_fee.
+    base.withColumn("passenger_count", F.col("passenger_count").cast("long")).drop("airport_fee").coalesce(1).write.parquet(f"{scratch_dir}/old")
+    base.coalesce(1).write.parquet(f"{scratch_dir}/new")
+    files = [
+        os.path.join(folder, f)
+        for folder in (f"{scratch_dir}/old", f"{scratch_dir}/new")
+        for f in os.listdir(folder)
+        if f.endswith(".parquet")
+    ]
+    df = read_trip_files(spark, files)
+    assert df.schema == TRIP_SCHEMA
+    rows = sorted(((r.passenger_count, r.airport_fee) for r in df.collect()), key=repr)
+    assert rows == sorted([(1.0, None), (1.0, 0.0), (2.0, None), (2.0, 0.0)], key=repr)

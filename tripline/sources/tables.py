@@ -55,6 +55,26 @@ def read_trip_upload(spark: SparkSession, path: str) -> DataFrame:
     return conform_trips(spark.read.parquet(path))
 
 
+def read_trip_files(spark: SparkSession, files: list[str]) -> DataFrame:
+    """Raw trips from many uploads whose column types drifted over time.
+
+    A Parquet reader given one schema cannot read, say, an integer
+    passenger_count next to a double one. The files are grouped by their own
+    schema (one footer read per file on the driver; uploads are monthly, so
+    there are few files and fewer distinct schemas), each group is read
+    natively and conformed, and the groups are unioned, so the scan of each
+    group stays one distributed read.
+    """
+    groups: dict[str, list[str]] = {}
+    for f in files:
+        groups.setdefault(spark.read.parquet(f).schema.json(), []).append(f)
+    parts = [conform_trips(spark.read.parquet(*group)) for group in groups.values()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def read_zone_lookup(spark: SparkSession, path: str) -> DataFrame:
     """Zone dimension from Parquet or from a CSV file with a header.
 
