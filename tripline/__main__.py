@@ -25,7 +25,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = p.add_subparsers(dest="command", required=True)
 
     r = sub.add_parser("refresh", help="build silver, then the gold summaries")
-    r.add_argument("--trips", required=True)
+    r.add_argument("--trips", required=True, help="trip table, or several upload files separated by commas")
     r.add_argument("--zones", required=True)
     r.add_argument("--out", required=True)
     r.add_argument("--summaries", default="hourly,borough,payment")
@@ -64,7 +64,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "refresh":
         from tripline.plans import batch
 
-        report = batch.refresh(spark, args.trips, args.zones, args.out, args.summaries.split(","))
+        trips = args.trips.split(",") if "," in args.trips else args.trips
+        report = batch.refresh(spark, trips, args.zones, args.out, args.summaries.split(","))
         print(json.dumps(dict(report)))
     elif args.command == "land":
         from tripline.sources.landing import land
