@@ -153,3 +153,25 @@ def test_resent_messages_without_broadcast(spark):
     a = sorted(tuple(r) for r in ops.resent_messages(msgs).collect())
     b = sorted(tuple(r) for r in ops.resent_messages(msgs, broadcast_max_rows=1).collect())
     assert a == b and a
+
+
+def test_refresh_over_drifted_uploads_equals_table(spark, scratch_dir):
+    t = TripTables(spark, tables("sf0.001"))
+    trips = t.trips()
+    early = F.col("tpep_pickup_datetime") < F.lit("2023-01-16").cast("timestamp_ntz")
+    # Made up for the test: the early half as an older upload with integer passenger counts
+    # (fractional counts do not occur there) and without the airport_fee column.
+    older = trips.where(early).withColumn("passenger_count", F.col("passenger_count").cast("long")).drop("airport_fee")
+    older.coalesce(1).write.parquet(f"{scratch_dir}/up/old")
+    trips.where(~early).coalesce(1).write.parquet(f"{scratch_dir}/up/new")
+    files = [str(p) for p in Path(scratch_dir, "up").rglob("*.parquet")]
+    drifted = dict(batch.refresh(spark, files, t.path("zone_lookup"), f"{scratch_dir}/a"))
+    expected_silver = (
+        cleaning.silver_trips(
+            trips.withColumn("passenger_count", F.when(early, F.col("passenger_count").cast("long").cast("double")).otherwise(F.col("passenger_count")))
+            .withColumn("airport_fee", F.when(early, F.lit(None).cast("double")).otherwise(F.col("airport_fee"))),
+            t.zones(),
+        ).count()
+    )
+    assert drifted["silver"] == expected_silver
+    assert drifted["gold_hourly_summary"] == 24
