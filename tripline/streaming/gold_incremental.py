@@ -135,7 +135,8 @@ def refresh_batch(zones_raw: DataFrame, outputs: Outputs):
             {"pickup_date": fx.pickup_date(), "ingest_batch": F.lit(int(batch_id)).cast("long")}
         )
         (
-            new_silver.write.mode("overwrite")
+            new_silver.repartitionByRange("pickup_date", "tpep_pickup_datetime")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("pickup_date", "ingest_batch")
             .parquet(paths["silver"])
