@@ -252,3 +252,17 @@ def test_files_with_drifted_types_read_together(spark, scratch_dir):
     assert df.schema == TRIP_SCHEMA
     rows = sorted(((r.passenger_count, r.airport_fee) for r in df.collect()), key=repr)
     assert rows == sorted([(1.0, None), (1.0, 0.0), (2.0, None), (2.0, 0.0)], key=repr)
+
+
+def test_duplicates_treat_negative_zero_nan_and_null_as_equal(spark):
+    from tripline.operators import profiling
+
+    rows = [
+        trip(fare_amount=0.0), trip(fare_amount=-0.0),
+        trip(tip_amount=float("nan")), trip(tip_amount=float("nan")),
+        trip(VendorID=None), trip(VendorID=None),
+        trip(trip_distance=7.0),
+    ]
+    for limit in (2_000_000, 0):
+        got = sorted(r.copies for r in profiling.raw_trip_duplicates(trips_df(spark, rows), limit).collect())
+        assert got == [2, 2, 2]
