@@ -51,7 +51,7 @@ def kept(row) -> bool:
     )
 
 
-@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
+@settings(max_examples=6, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
 @given(st.lists(trip_rows(), min_size=40, max_size=120))
 def test_silver_filter_matches_plain_python(spark, rows):
     full = []

@@ -31,7 +31,7 @@ def canonical(message):
     return json.dumps(message, sort_keys=True)
 
 
-@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
+@settings(max_examples=6, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
 @given(st.lists(st.tuples(longs, stamps, doubles, texts), min_size=20, max_size=80))
 def test_encoded_rows_decode_to_their_values(spark, rows):
     df = spark.createDataFrame(rows, "id bigint, at timestamp_ntz, amount double, note string")

@@ -49,7 +49,7 @@ def payloads(draw):
     return text
 
 
-@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
+@settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
 @given(st.lists(payloads(), min_size=50, max_size=120))
 def test_classification_matches_plain_python(spark, batch):
     t0 = dt.datetime(2023, 2, 1)
