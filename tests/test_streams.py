@@ -361,3 +361,17 @@ def test_serving_batch_side_equals_silver_sums(spark):
     for v, s in sums.items():
         assert rows[v] == pytest.approx(s)
     assert all(rows[v] is None for v in rows if v not in sums)
+
+
+def test_speed_layer_in_continuous_mode(spark, scratch_dir):
+    outputs = sl.Outputs(f"{scratch_dir}/out")
+    topic = f"{tables('sf0.01')}/trip_messages.parquet"
+    classifier, totals = sl.start_speed_layer(message_stream(spark, topic), outputs, {"processingTime": "1 second"})
+    try:
+        classifier.processAllAvailable()
+        totals.processAllAvailable()
+    finally:
+        classifier.stop()
+        totals.stop()
+    actual = [tuple(r) for r in sl.read_vendor_totals(spark, outputs).collect()]
+    assert_same_rows(actual, expected_vendor_totals(spark, "sf0.01"))
