@@ -34,3 +34,16 @@ def test_refresh_command(scratch_dir):
 def test_report_command_writes_parquet(scratch_dir):
     run(["report", "payment_code_counts", "--tables", tables("sf0.001"), "--out", f"{scratch_dir}/r"], scratch_dir)
     assert any(p.suffix == ".parquet" for p in (Path(scratch_dir) / "r").iterdir())
+
+
+def test_speed_layer_command_once(scratch_dir):
+    from brute import vendor_totals
+    import duckdb
+
+    topic = f"{tables('sf0.001')}/trip_messages.parquet"
+    stdout = run(["speed-layer", "--topic", topic, "--out", f"{scratch_dir}/speed", "--once"], scratch_dir)
+    totals = {int(k): v for k, v in json.loads(stdout.strip().splitlines()[-1]).items()}
+    rows = duckdb.connect().execute(f"SELECT msg_offset, payload FROM read_parquet('{topic}')").fetchall()
+    expected = {v: t for v, (n, t) in vendor_totals(rows).items()}
+    assert totals.keys() == expected.keys()
+    assert all(abs(totals[v] - expected[v]) < 1e-6 for v in totals)
