@@ -47,3 +47,18 @@ def test_speed_layer_command_once(scratch_dir):
     expected = {v: t for v, (n, t) in vendor_totals(rows).items()}
     assert totals.keys() == expected.keys()
     assert all(abs(totals[v] - expected[v]) < 1e-6 for v in totals)
+
+
+def test_land_command(scratch_dir, spark):
+    # A file and a manifest made up for the test; one listed file does not exist.
+    src = Path(scratch_dir, "src")
+    src.mkdir()
+    (src / "t.parquet").write_bytes(b"bytes")
+    manifest = f"{scratch_dir}/manifest"
+    spark.createDataFrame(
+        [("t.parquet", (src / "t.parquet").as_uri(), "trips", "2023-01"), ("u.parquet", (src / "u.parquet").as_uri(), "trips", "2023-02")],
+        "file_name string, url string, dataset string, period string",
+    ).write.parquet(manifest)
+    stdout = run(["land", "--manifest", manifest, "--raw", f"{scratch_dir}/raw", "--receipts", f"{scratch_dir}/receipts"], scratch_dir)
+    assert json.loads(stdout.strip().splitlines()[-1]) == {"landed": 1, "failed": 1}
+    assert (Path(scratch_dir) / "raw" / "t.parquet").read_bytes() == b"bytes"
