@@ -10,8 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.llm.executors import tokenizer_path
+from tripline.llm.near_duplicates import near_duplicates
+from tripline.llm.near_vectors import near_vectors
 from tripline.llm.packing import pack_documents
 from tripline.llm.token_prefixes import count_tokens
+from tripline.llm.top_matches import top_matches
+from tripline.llm.warc import archive_round_trip
 
 
 def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
@@ -28,3 +32,24 @@ def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:
     documents = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
     counted = count_tokens(documents, tokenizer_path("byte_bpe_50k.json"))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
+
+
+def linked_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Links and components of all embeddings at a cosine of 0.9."""
+    return near_vectors(spark.read.parquet(f"{tables}/embeddings.parquet"), 0.9)
+
+
+def duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of near-duplicate documents at a similarity of 0.85, and the one of each to keep."""
+    return near_duplicates(spark.read.parquet(f"{tables}/documents.parquet"), 85)
+
+
+def best_vector_matches(spark: SparkSession, tables: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all embeddings."""
+    return top_matches(spark.read.parquet(f"{tables}/embeddings.parquet"), F.col("vec_id") % 50 == 0, 5)
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Every page as it is read back from the web archives that it was written to."""
+    records = archive_round_trip(spark, spark.read.parquet(f"{tables}/pages.parquet"))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
