@@ -10,13 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.llm.executors import tokenizer_path
+from tripline.llm.mixing import plan_mix, words_taken
 from tripline.llm.near_duplicates import near_duplicates
 from tripline.llm.near_vectors import near_vectors
 from tripline.llm.packing import pack_documents
+from tripline.llm.passages import find_repeats
+from tripline.llm.perspectives import rotate_perspectives
+from tripline.llm.quality import fit_quality, score_quality
 from tripline.llm.token_prefixes import count_tokens
 from tripline.llm.top_matches import top_matches
 from tripline.llm.warc import archive_round_trip
 
+#: Documents that score less are taken for bad ones.
+GOOD_SCORE = 0.3
+
 
 def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
     """Where each document's tokens lie in training sequences of 2,048, with their checksums."""
@@ -53,3 +60,34 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
     """Every page as it is read back from the web archives that it was written to."""
     records = archive_round_trip(spark, spark.read.parquet(f"{tables}/pages.parquet"))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality scores of all documents, from a model that a fifth of the labels stay out of.
+
+    The held-out rows, told by a checksum of their ids, show how well the model does.
+    """
+    documents = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{tables}/labels.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    scored = score_quality(documents, fit_quality(documents, labels.where(~held_out)))
+    good = (F.col("score") >= GOOD_SCORE).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", good.alias("predicted"))
+
+
+def mixed_words(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words a mix of all sources, weighted 5, 2, 1 in turn, takes of each document."""
+    planned = plan_mix(spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text", "source"))
+    return planned.select("doc_id", "size", "source_size", "target", words_taken().alias("taken"))
+
+
+def passage_removals(spark: SparkSession, tables: str) -> DataFrame:
+    """Words of each document that lie in repeated passages of 35, and a digest of the others."""
+    found = find_repeats(spark.read.parquet(f"{tables}/documents.parquet"), 35)
+    kept = F.sha2(F.col("kept_text").cast("binary"), 256)
+    return found.select("doc_id", "n_words", "n_removed", F.coalesce(kept, "words_sha256").alias("kept_sha256"))
+
+
+def speaker_perspectives(spark: SparkSession, tables: str) -> DataFrame:
+    """Every conversation as each of its speakers would be trained to continue it."""
+    return rotate_perspectives(spark.read.parquet(f"{tables}/conversations.parquet"))
