@@ -2,25 +2,29 @@
 
 import json
 import math
+import re
+from decimal import Decimal
+
+PLAIN_DECIMAL = re.compile(r"[ \t\n\r]*[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?[ \t\n\r]*")
 
 
 def _number(value):
+    """A number, exactly, or None; text counts if it is a plain decimal number."""
     if isinstance(value, bool):
         return None
-    if isinstance(value, (int, float)):
-        return float(value)
-    if isinstance(value, str):
-        try:
-            return float(value.strip())
-        except ValueError:
-            return None
+    if isinstance(value, (int, Decimal)):
+        return Decimal(value)
+    if isinstance(value, float):  # only NaN and the infinities, see classify
+        return value
+    if isinstance(value, str) and PLAIN_DECIMAL.fullmatch(value):
+        return Decimal(value.strip())
     return None
 
 
 def classify(payload):
     """(status, vendor_id, fare) of one payload text."""
     try:
-        doc = json.loads(payload)
+        doc = json.loads(payload, parse_float=Decimal)
     except (ValueError, TypeError):
         return ("rejected", None, None)
     if not isinstance(doc, dict):
@@ -30,12 +34,13 @@ def classify(payload):
         fare = _number(doc["fare_amount"])
         if fare is None or math.isinf(fare):
             return ("rejected", None, None)
+        fare = float(fare)
     vendor = None
     if "VendorID" in doc and doc["VendorID"] is not None:
-        v = _number(doc["VendorID"])
-        if v is None or not math.isfinite(v) or v != math.floor(v) or abs(v) >= 9.2e18:
+        vendor = _number(doc["VendorID"])
+        if vendor is None or not math.isfinite(vendor) or vendor != int(vendor) or not -(2**63) <= vendor < 2**63:
             return ("rejected", None, None)
-        vendor = int(v)
+        vendor = int(vendor)
     if vendor is None or vendor == 0 or not (fare > 0):
         return ("ignored", None, None)
     return ("accepted", vendor, fare)

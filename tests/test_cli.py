@@ -11,13 +11,13 @@ from conftest import tables
 ROOT = Path(__file__).resolve().parents[1]
 
 
-def run(args, scratch):
+def run(args, scratch, code=0):
     env = dict(os.environ, PYTHONPATH=str(ROOT))
     out = subprocess.run(
         [sys.executable, "-m", "tripline", "--master", "local[2]", *args],
         capture_output=True, text=True, env=env, cwd=scratch, timeout=600,
     )
-    assert out.returncode == 0, out.stderr[-2000:]
+    assert out.returncode == code, out.stderr[-2000:]
     return out.stdout
 
 
@@ -59,6 +59,6 @@ def test_land_command(scratch_dir, spark):
         [("t.parquet", (src / "t.parquet").as_uri(), "trips", "2023-01"), ("u.parquet", (src / "u.parquet").as_uri(), "trips", "2023-02")],
         "file_name string, url string, dataset string, period string",
     ).write.parquet(manifest)
-    stdout = run(["land", "--manifest", manifest, "--raw", f"{scratch_dir}/raw", "--receipts", f"{scratch_dir}/receipts"], scratch_dir)
+    stdout = run(["land", "--manifest", manifest, "--raw", f"{scratch_dir}/raw", "--receipts", f"{scratch_dir}/receipts"], scratch_dir, code=1)
     assert json.loads(stdout.strip().splitlines()[-1]) == {"landed": 1, "failed": 1}
     assert (Path(scratch_dir) / "raw" / "t.parquet").read_bytes() == b"bytes"

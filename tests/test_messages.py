@@ -223,3 +223,41 @@ def test_zone_totals_match_plain_python(spark, scale):
         expected[z] = (n + 1, t + fare)
     actual = [tuple(r) for r in ops.zone_fare_totals(ops.classify_messages(msgs)).collect()]
     assert_same_rows(actual, [(z, n, t) for z, (n, t) in expected.items()])
+
+
+# Payloads made up for the test: text after the object, odd numbers, repeated keys, large ids.
+EXACT_PAYLOADS = [
+    '{"VendorID":1,"fare_amount":3}}',
+    '{"VendorID":1,"fare_amount":3}{"x":1}',
+    '{"VendorID":1,"fare_amount":3} junk }',
+    '{"VendorID":1,"fare_amount":3},{"_end":1}',
+    '{"VendorID":1,"fare_amount":"2.5f"}',
+    '{"VendorID":1,"fare_amount":"0x1p3"}',
+    '{"VendorID":1,"fare_amount":"NaN"}',
+    '{"VendorID":"1d","fare_amount":2}',
+    '{"VendorID":1,"fare_amount":2,"z":-INF}',
+    '{"VendorID":1,"fare_amount":2,"z":"say -INF"}',
+    '{"VendorID":1,"fare_amount":2,"z":{"a":1,"a":2}}',
+    '{"VendorID":9007199254740993,"fare_amount":2}',
+    '{"VendorID":"9223372036854775807","fare_amount":0.1}',
+    '{"VendorID":99999999999999999999999,"fare_amount":3}',
+    ' {"VendorID":"1.0","fare_amount":" 2.5 "} ',
+]
+
+
+def test_payloads_are_read_exactly(spark):
+    from brute import classify
+
+    rows = spark.createDataFrame(list(enumerate(EXACT_PAYLOADS)), "msg_offset long, payload string")
+    found = {r[0]: tuple(r)[1:] for r in ops.message_status(rows).collect()}
+    assert found == {k: classify(p) for k, p in enumerate(EXACT_PAYLOADS)}
+    assert [found[k][0] for k in (0, 1, 2, 4, 8)] == ["rejected"] * 5 and found[11][1] == 9007199254740993
+
+
+def test_topic_and_trip_checks_read_their_table_once(spark):
+    from tripline.operators import profiling
+    from tripline.sources.tables import TripTables
+
+    t = TripTables(spark, tables("sf0.001"))
+    for df in (ops.resent_messages(t.messages()), ops.message_field_profile(t.messages()), profiling.raw_trip_duplicates(t.trips())):
+        assert df._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1

@@ -146,11 +146,11 @@ def test_window_totals_stream_equals_batch(spark, scratch_dir):
     assert_same_rows(actual, expected)
 
 
-def test_late_message_within_allowed_lateness_counts(spark, scratch_dir):
-    # Two messages made up for the test; the second is published 110 minutes late.
+def test_late_message_counts_after_a_restart(spark, scratch_dir):
+    # Two messages made up for the test; the second is published five hours late.
     t0 = dt.datetime(2023, 2, 3, 12, 0)
     rows1 = [(0, t0, '{"VendorID": 1, "fare_amount": 5}')]
-    rows2 = [(1, t0 - dt.timedelta(minutes=110), '{"VendorID": 1, "fare_amount": 7}')]
+    rows2 = [(1, t0 - dt.timedelta(hours=5), '{"VendorID": 1, "fare_amount": 7}')]
     topic = f"{scratch_dir}/topic"
     schema = "msg_offset bigint, published_at timestamp_ntz, payload string"
     outputs = sl.Outputs(f"{scratch_dir}/out")
@@ -161,7 +161,7 @@ def test_late_message_within_allowed_lateness_counts(spark, scratch_dir):
         (r.window_start, r.messages, r.total_fare)
         for r in read_latest(spark, outputs.table("vendor_window_totals"), ["VendorID", "window_start"]).collect()
     )
-    assert got == [(dt.datetime(2023, 2, 3, 10, 0), 1, 7.0), (dt.datetime(2023, 2, 3, 12, 0), 1, 5.0)]
+    assert got == [(dt.datetime(2023, 2, 3, 7, 0), 1, 7.0), (dt.datetime(2023, 2, 3, 12, 0), 1, 5.0)]
 
 
 def test_dedup_totals_count_each_payload_once(spark, scratch_dir):

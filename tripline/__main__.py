@@ -68,12 +68,13 @@ def main(argv: list[str] | None = None) -> int:
         report = batch.refresh(spark, trips, args.zones, args.out, args.summaries.split(","))
         print(json.dumps(dict(report)))
     elif args.command == "land":
-        from tripline.sources.landing import land
+        from tripline.sources.landing import FAILED, land
         from tripline.sources.tables import read_manifest
 
         receipts = land(spark, read_manifest(spark, args.manifest), args.raw, args.receipts, args.timeout)
         counts = {r.status: r["count"] for r in receipts.groupBy("status").count().collect()}
         print(json.dumps(counts))
+        return 1 if counts.get(FAILED) else 0
     elif args.command == "publish":
         from tripline.plans import publish
 

@@ -8,7 +8,7 @@ field from a JSON null. Everything stays in built-in expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.functions.trips import col, nan_to_null
@@ -20,19 +20,31 @@ REJECTED = "rejected"
 # Store key of a vendor's running fare total, followed by the vendor id.
 VENDOR_KEY_PREFIX = "realtime_fare:vendor:"
 
-# Strict JSON: no single-quoted strings; a payload must end with its closing brace
-# (optionally followed by JSON white space), so trailing junk is not accepted.
+# Strict JSON: no single-quoted strings, no leading zeros.
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNumericLeadingZeros": "false"}
-_ENDS_AS_OBJECT = r"\}[ \t\n\r]*$"
+_JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# Short and signed forms of infinity that the parser takes, though JSON writers never give them.
+_ODD_INFINITY = r"[-+]INF|[+]Infinity"
+_PLAIN_DECIMAL = r"^[ \t\n\r]*[-+]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][-+]?[0-9]+)?[ \t\n\r]*$"
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Lets objects inside a payload repeat a key, as JSON decoders do; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def parse_payload(payload: Column | str = "payload") -> Column:
-    """JSON object as ``map<string, variant>``; null when the text is not one."""
+    """JSON object as ``map<string, variant>``; null when the text is not exactly one.
+
+    The parser stops after the first value and ignores what follows. So the
+    payload is parsed as the first of two elements, and the second one must be
+    found right behind it.
+    """
     p = col(payload)
-    return F.when(
-        p.rlike(_ENDS_AS_OBJECT),
-        F.from_json(p, "map<string,variant>", _JSON_OPTIONS),
-    )
+    pair = F.from_json(F.concat(F.lit("["), p, F.lit(',{"_end":0}]')), "array<map<string,variant>>", _JSON_OPTIONS)
+    whole = F.filter(F.array(pair), lambda x: (F.size(x) == 2) & F.map_contains_key(F.get(x, F.lit(1)), F.lit("_end")))
+    odd = p.rlike(_ODD_INFINITY) & F.regexp_replace(p, _JSON_STRING, "").rlike(_ODD_INFINITY)
+    return F.when(~odd, F.get(F.get(whole, F.lit(0)), F.lit(0)))
 
 
 def json_type(value: Column) -> Column:
@@ -81,29 +93,32 @@ def _without_earlier_repeats(entries: Column) -> Column:
     )
 
 
+def _decimal_text(value: Column) -> Column:
+    """Text of a variant if it is a plain decimal number; null otherwise."""
+    text = F.try_variant_get(value, "$", "string")
+    return F.when(text.rlike(_PLAIN_DECIMAL), F.trim(F.translate(text, "\t\n\r", "   ")))
+
+
 def numeric_value(value: Column, value_type: Column) -> Column:
-    """A JSON number, or text holding a number, as a double; null otherwise.
+    """A JSON number, or text holding a plain decimal number, as a double; null otherwise.
 
     ``value_type`` is :func:`json_type` of the value, computed once upstream.
     """
-    as_text = F.trim(F.try_variant_get(value, "$", "string"))
-    return (
-        F.when(value_type == "number", F.try_variant_get(value, "$", "double"))
-        .when(value_type == "string", as_text.try_cast("double"))
-        .otherwise(F.lit(None).cast("double"))
+    return F.when(value_type == "number", F.try_variant_get(value, "$", "double")).when(
+        value_type == "string", _decimal_text(value).try_cast("double")
     )
 
 
-def whole_number(x: Column) -> Column:
-    """A finite whole number (1.0 is 1) as a long; null otherwise."""
-    is_whole = ~F.isnan(x) & (F.abs(x) < F.lit(9.2e18)) & (F.floor(x) == x)
-    return F.when(is_whole, x.cast("long"))
+def whole_number(value: Column, value_type: Column) -> Column:
+    """A whole number (1.0 is 1), or text holding one, as an exact long; null otherwise."""
+    x = F.when(value_type.isin("number", "string"), _decimal_text(value)).try_cast("decimal(38,15)")
+    return F.when(F.floor(x) == x, x.try_cast("long"))
 
 
 def whole_number_field(parsed: Column, name: str) -> Column:
     """A top-level field read as a whole number; absent, null or not whole gives null."""
     v = field(parsed, name)
-    return whole_number(numeric_value(v, json_type(v)))
+    return whole_number(v, json_type(v))
 
 
 # Message classification runs as successive projections (see
@@ -131,7 +146,7 @@ def type_stage() -> dict[str, Column]:
 def value_stage() -> dict[str, Column]:
     """Stage 3: numeric values of the two fields."""
     return {
-        "_vendor_num": numeric_value(F.col("_vendor"), F.col("_vendor_type")),
+        "_vendor_id": whole_number(F.col("_vendor"), F.col("_vendor_type")),
         "_fare_num": numeric_value(F.col("_fare"), F.col("_fare_type")),
     }
 
@@ -145,7 +160,7 @@ def status_stage() -> dict[str, Column]:
     fare (0 when absent) is not above 0, NaN included. accepted: the rest.
     """
     fare = F.col("_fare_num")
-    vendor_id = whole_number(F.col("_vendor_num"))
+    vendor_id = F.col("_vendor_id")
     fare_bad = F.col("_has_fare") & (
         fare.isNull() | (~F.isnan(fare) & (F.abs(fare) == F.lit(float("inf"))))
     )
@@ -161,7 +176,7 @@ def status_stage() -> dict[str, Column]:
         .when(ignored, IGNORED)
         .otherwise(ACCEPTED)
     )
-    return {"status": status, "_vendor_id": vendor_id}
+    return {"status": status}
 
 
 def result_stage() -> dict[str, Column]:

@@ -20,6 +20,7 @@ def classify_messages(messages: DataFrame, keep: list[str] | None = None) -> Dat
     intermediate value is computed once. ``keep`` lists input columns to carry
     along (default: all).
     """
+    mx.allow_repeated_keys(messages.sparkSession)
     keep = messages.columns if keep is None else keep
     parsed = messages.select(*keep, mx.parse_payload("payload").alias(_PARSED))
     staged = parsed.withColumns(mx.field_stage(F.col(_PARSED)))
@@ -116,24 +117,14 @@ def late_messages(messages: DataFrame, block_size: int | None = None) -> DataFra
     )
 
 
-def resent_messages(messages: DataFrame, broadcast_max_rows: int = 2_000_000) -> DataFrame:
+def resent_messages(messages: DataFrame) -> DataFrame:
     """Payload texts published under two or more offsets.
 
-    Copies are found by a 64-bit hash of each payload first, an aggregate that
-    shuffles only hashes and offsets. When the hashes seen twice or more are
-    few enough to broadcast, only those messages are then grouped by their
-    exact text (which also settles hash collisions), so payload text is
-    shuffled for candidate copies only; otherwise all messages are grouped by
-    text in one shuffle.
+    Payloads are grouped by a 256-bit digest, so the topic is read once, the
+    texts are not shuffled, and copies are combined in each task first.
     """
-    hashed = messages.select("msg_offset", "payload", F.xxhash64("payload").alias("_h"))
-    candidates = (
-        hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_h")
-    )
-    if candidates.limit(broadcast_max_rows + 1).count() <= broadcast_max_rows:
-        hashed = hashed.join(F.broadcast(candidates), "_h", "left_semi")
     return (
-        hashed.groupBy("payload")
+        messages.groupBy(F.unhex(F.sha2("payload", 256)).alias("_digest"))
         .agg(
             F.min("msg_offset").alias("first_offset"),
             F.max("msg_offset").alias("last_offset"),
@@ -147,19 +138,17 @@ def resent_messages(messages: DataFrame, broadcast_max_rows: int = 2_000_000) ->
 def message_field_profile(messages: DataFrame) -> DataFrame:
     """Messages per (top-level field, JSON type); one row with nulls counts non-objects.
 
-    A field given twice in one payload counts once, with its last value.
+    A field given twice in one payload counts once, with its last value. A
+    payload that is not an object gives one entry without a field, so the topic
+    is read and parsed once.
     """
+    mx.allow_repeated_keys(messages.sparkSession)
     parsed = messages.select(mx.parse_payload("payload").alias(_PARSED))
-    fields = (
-        parsed.where(F.col(_PARSED).isNotNull())
-        .select(F.inline(mx.last_entries(F.col(_PARSED))))
+    no_object = F.expr("array(named_struct('key', cast(null as string), 'value', cast(null as variant)))")
+    entries = F.when(F.col(_PARSED).isNull(), no_object).otherwise(mx.last_entries(F.col(_PARSED)))
+    return (
+        parsed.select(F.inline(entries))
         .select(F.col("key").alias("field"), mx.json_type(F.col("value")).alias("json_type"))
         .groupBy("field", "json_type")
         .agg(F.count(F.lit(1)).alias("messages"))
     )
-    non_objects = parsed.where(F.col(_PARSED).isNull()).agg(
-        F.lit(None).cast("string").alias("field"),
-        F.lit(None).cast("string").alias("json_type"),
-        F.count(F.lit(1)).alias("messages"),
-    )
-    return fields.unionByName(non_objects.where(F.col("messages") > 0))

@@ -93,29 +93,14 @@ def zone_lookup_defects(zones: DataFrame) -> DataFrame:
     )
 
 
-def raw_trip_duplicates(trips: DataFrame, broadcast_max_rows: int = 2_000_000) -> DataFrame:
+def raw_trip_duplicates(trips: DataFrame) -> DataFrame:
     """Distinct rows occurring more than once, with their number of copies.
 
     Grouping on every column treats null as equal to null and NaN as equal to
-    NaN. Most rows are unique, so a 64-bit hash of each row is counted first
-    (8 bytes per row through the shuffle instead of the whole row); when the
-    hashes seen twice or more are few enough to broadcast, only their rows are
-    grouped on their full values, which also settles hash collisions.
-    Otherwise all rows are grouped directly. Zeros are normalized before
-    hashing, because -0.0 equals 0.0.
+    NaN. The trips are read once, and copies are combined in each task first.
     """
-    dtypes = dict(trips.dtypes)
-    normalized = [
-        (F.col(c) + F.lit(0.0)) if dtypes[c] in ("double", "float") else F.col(c) for c in TRIP_COLUMNS
-    ]
-    hashed = trips.select(*TRIP_COLUMNS, F.xxhash64(*normalized).alias("_h"))
-    candidates = (
-        hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_h")
-    )
-    if candidates.limit(broadcast_max_rows + 1).count() <= broadcast_max_rows:
-        hashed = hashed.join(F.broadcast(candidates), "_h", "left_semi")
     return (
-        hashed.groupBy(*TRIP_COLUMNS)
+        trips.groupBy(*TRIP_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )

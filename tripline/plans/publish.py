@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripline.functions.messages import encode_row_json
-from tripline.schemas import silver_schema
+from tripline.schemas import MESSAGE_SCHEMA, silver_schema
+from tripline.sources.keyed import read_if_present
 
 log = logging.getLogger(__name__)
 
@@ -56,6 +57,13 @@ def as_topic_rows(values: DataFrame, first_offset: int = 0) -> DataFrame:
     )
 
 
+def next_offset(spark: SparkSession, topic_path: str) -> int:
+    """The offset after the largest one on a file topic; 0 for a new topic."""
+    topic = read_if_present(spark, topic_path, MESSAGE_SCHEMA)
+    last = None if topic is None else topic.agg(F.max("msg_offset")).first()[0]
+    return 0 if last is None else last + 1
+
+
 def write_topic(topic_rows: DataFrame, topic_path: str) -> int:
     """Appends messages to a file topic; returns the number sent."""
     obs = Observation("messages_sent")
@@ -100,7 +108,8 @@ def publish_sample(
     silver = wait_for_table(spark, silver_path, silver_schema(), wait_timeout_s, poll_s)
     if silver is None:
         return 0
-    sent = write_topic(as_topic_rows(encode_messages(sample_exact_n(silver, n, seed))), topic_path)
+    values = encode_messages(sample_exact_n(silver, n, seed))
+    sent = write_topic(as_topic_rows(values, next_offset(spark, topic_path)), topic_path)
     log.info("messages published: %d", sent)
     return sent
 

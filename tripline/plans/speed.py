@@ -96,7 +96,7 @@ def vendor_total_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_vendor_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per accepted message, the vendor's running total, computed by a stateful stream."""
+    """Per accepted message, the vendor's running total, computed by a stream."""
     outputs = sl.Outputs(run_folder(spark, "running_totals"))
     q = running_totals.start_running_totals(_topic_stream(spark, tables_dir), outputs, AVAILABLE_NOW)
     sl.await_all([q])
@@ -132,7 +132,7 @@ def stream_zone_fare_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_vendor_window_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted messages and fares per vendor and publish hour, with a watermark."""
+    """Accepted messages and fares per vendor and publish hour, late ones included."""
     outputs = sl.Outputs(run_folder(spark, "vendor_window_totals"))
     q = topic_metrics.start_vendor_window_totals(_topic_stream(spark, tables_dir), outputs, AVAILABLE_NOW)
     sl.await_all([q])

@@ -58,7 +58,6 @@ ZONE_SCHEMA = T.StructType(
 
 # Zone dimension as read from CSV: every field is text until the missing-value
 # tokens are nulled, then LocationID is cast.
-ZONE_CSV_SCHEMA = T.StructType([T.StructField(f.name, T.StringType()) for f in ZONE_SCHEMA.fields])
 
 # Attributes of the cleaned zone dimension, added per role to each trip.
 ZONE_ATTRIBUTES = ["borough", "zone", "service_zone"]

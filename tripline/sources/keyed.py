@@ -3,57 +3,107 @@
 Each micro-batch writes the absolute current values of the keys it changed into
 its own ``batch_id=<n>`` partition, replacing only that partition (dynamic
 partition overwrite). A replayed batch therefore rewrites identical rows and
-leaves the table unchanged. Readers take, per key, the row of the highest batch.
+leaves the table unchanged. Every so many batches the current value of all keys
+is written as a snapshot beside the table. Readers take the newest snapshot and
+the batches after it, so a look-up reads a bounded number of partitions however
+long the stream has run.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch_id"
+SNAPSHOT_COLUMN = "through_batch"
+BATCHES_PER_SNAPSHOT = 200
+
 
+def read_if_present(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing has been written there.
 
-def upsert_batch(batch: DataFrame, batch_id: int, path: str) -> None:
-    """Writes one batch of absolute per-key values; idempotent per batch id."""
+    Any other fault, such as a denied or unreadable path, is raised.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def _replace_partition(rows: DataFrame, column: str, value: int, path: str) -> None:
     (
-        batch.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("long"))
+        rows.withColumn(column, F.lit(int(value)).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COLUMN)
+        .partitionBy(column)
         .parquet(path)
     )
 
 
-def upsert_writer(path: str):
+def upsert_batch(
+    batch: DataFrame, batch_id: int, path: str, keys: list[str] | None = None, every: int = BATCHES_PER_SNAPSHOT
+) -> None:
+    """Writes one batch of absolute per-key values; idempotent per batch id.
+
+    With ``keys``, every ``every``-th batch also writes a snapshot.
+    """
+    _replace_partition(batch, BATCH_COLUMN, batch_id, path)
+    if keys and (batch_id + 1) % every == 0:
+        schema = batch.withColumn(BATCH_COLUMN, F.lit(0).cast("long")).schema
+        current = read_latest(batch.sparkSession, path, keys, schema, before=batch_id + 1)
+        _replace_partition(current, SNAPSHOT_COLUMN, batch_id, snapshot_path(path))
+
+
+def upsert_writer(path: str, keys: list[str] | None = None):
     """A ``foreachBatch`` function that upserts into the keyed table at ``path``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch, batch_id, path)
+        upsert_batch(batch, batch_id, path, keys)
 
     return write
 
 
-def read_latest(spark: SparkSession, path: str, keys: list[str], schema=None) -> DataFrame:
+def snapshot_path(path: str) -> str:
+    """Where the snapshots of a keyed table lie."""
+    return f"{path.rstrip('/')}_snapshots"
+
+
+def _log(spark: SparkSession, path: str, schema, before: int | None) -> DataFrame:
+    """The newest snapshot and the batches after it, up to but without ``before``."""
+    log = read_if_present(spark, path, schema)
+    if log is None:
+        if schema is None:
+            raise ValueError(f"there is no keyed table at {path}")
+        return spark.createDataFrame([], schema)
+    if before is not None:
+        log = log.where(F.col(BATCH_COLUMN) < before)
+    snapshots = read_if_present(spark, snapshot_path(path))
+    if snapshots is None:
+        return log
+    if before is not None:
+        snapshots = snapshots.where(F.col(SNAPSHOT_COLUMN) < before)
+    newest = snapshots.agg(F.max(SNAPSHOT_COLUMN)).first()[0]
+    if newest is None:
+        return log
+    snapshot = snapshots.where(F.col(SNAPSHOT_COLUMN) == newest).withColumnRenamed(SNAPSHOT_COLUMN, BATCH_COLUMN)
+    return log.where(F.col(BATCH_COLUMN) > newest).unionByName(snapshot.select(*log.columns))
+
+
+def read_latest(spark: SparkSession, path: str, keys: list[str], schema=None, before: int | None = None) -> DataFrame:
     """Current value per key: the row written by the latest batch.
 
     ``schema`` (including the ``batch_id`` column) makes the read typed and
-    lets a table that has not received any row yet read as empty.
+    lets a table that has not received any row yet read as empty. With
+    ``before``, only batches below that id count.
 
     One aggregation over the log; ``max_by`` keeps it a partial-then-final
     hash aggregate instead of a window over all versions.
     """
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    try:
-        log = reader.parquet(path)
-    except AnalysisException:
-        if schema is None:
-            raise
-        # No batch has written a row yet: the table is empty.
-        log = spark.createDataFrame([], schema)
+    log = _log(spark, path, schema, before)
     values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_latest")

@@ -8,14 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import functions as F
 
 from tripline.functions.trips import null_if_missing_token
 from tripline.schemas import (
     MANIFEST_SCHEMA,
     MESSAGE_SCHEMA,
     TRIP_SCHEMA,
-    ZONE_CSV_SCHEMA,
     ZONE_SCHEMA,
 )
 
@@ -78,14 +76,14 @@ def read_trip_files(spark: SparkSession, files: list[str]) -> DataFrame:
 def read_zone_lookup(spark: SparkSession, path: str) -> DataFrame:
     """Zone dimension from Parquet or from a CSV file with a header.
 
-    CSV fields are read as text, so that the missing-value tokens can be nulled
-    before LocationID is cast; spaces and case are kept exactly.
+    CSV columns are found by the names in the header, in any order. Their fields
+    are read as text, so that the missing-value tokens can be nulled before
+    LocationID is cast; spaces and case are kept exactly.
     """
     if path.lower().endswith(".csv"):
         raw = spark.read.csv(
             path,
             header=True,
-            schema=ZONE_CSV_SCHEMA,
             ignoreLeadingWhiteSpace=False,
             ignoreTrailingWhiteSpace=False,
             nullValue=None,
@@ -138,10 +136,11 @@ class TripTables:
 def stream_source_path(path: str) -> str:
     """Path for a file stream over a table given as ``.../name.parquet``.
 
-    A file stream needs a folder or a glob; a glob on the table name matches a
-    single file as well as a folder of part files.
+    A file stream needs a folder or a glob. A glob that only the name itself
+    matches takes a single file as well as a folder of part files, and leaves
+    out neighbours whose names begin alike.
     """
     p = path.rstrip("/")
-    return p if any(ch in p for ch in "*?[") else p + "*"
+    return p if any(ch in p for ch in "*?[{") else f"{p[:-1]}[{p[-1]}]"
 
 

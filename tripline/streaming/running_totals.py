@@ -1,11 +1,10 @@
 """Per-message running fare totals per vendor, as a stream.
 
-Each vendor's all-time total is kept in the state store; every micro-batch
-sorts the vendor's new accepted messages by offset, adds their fares to the
-stored total one by one and emits the total right after each message. Rows
-go to an exactly-once Parquet file sink, so a restart neither repeats nor loses
-a row. A micro-batch holds a bounded number of files, so the rows one vendor
-brings to one task per batch are bounded too.
+Each micro-batch stores its accepted messages, adds them up with the blocked
+running sum that the batch job uses, and starts from the vendors' totals after
+the batches before it. So no task holds a vendor's whole batch, however large.
+Rows and totals are written per batch id: a replayed batch replaces its own rows
+and starts from the same totals.
 
 Totals follow arrival order, which is offset order when the topic's files
 arrive in offset order (a single-partition topic read in sequence).
@@ -16,56 +15,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tripline.operators import messages as ops
-from tripline.streaming.speed_layer import FEW_KEYS_STATE_PARTITIONS, Outputs, apply_trigger, state_partitions
+from tripline.operators.ordered import DEFAULT_BLOCK_SIZE, running_sum
+from tripline.sources.keyed import read_if_present, read_latest, upsert_batch
+from tripline.streaming.speed_layer import Outputs, apply_trigger
 
-OUTPUT_SCHEMA = "msg_offset bigint, VendorID bigint, fare double, running_total double"
-STATE_SCHEMA = "total double"
+ACCEPTED_SCHEMA = "msg_offset bigint, VendorID bigint, fare double"
+OUTPUT_SCHEMA = f"{ACCEPTED_SCHEMA}, running_total double"
+TOTALS_SCHEMA = "VendorID bigint, total double, batch_id bigint"
 
 
-def make_running_total_step():
-    """The per-vendor state function; built here so executors receive it by value."""
+def add_batch(outputs: Outputs, block_size: int = DEFAULT_BLOCK_SIZE):
+    """A ``foreachBatch`` function that appends a batch's running totals."""
 
-    def step(key, batches, state):
-        import pandas as pd
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        upsert_batch(batch, batch_id, outputs.table("running_accepted"))
+        stored = read_if_present(spark, outputs.table("running_accepted"), f"{ACCEPTED_SCHEMA}, batch_id bigint")
+        if stored is None:
+            return
+        accepted = stored.where(F.col("batch_id") == batch_id).drop("batch_id")
+        before = read_latest(spark, outputs.table("running_vendors"), ["VendorID"], TOTALS_SCHEMA, before=batch_id)
+        earlier = F.coalesce("total", F.lit(0.0))
+        rows = running_sum(accepted, "msg_offset", "fare", "_within", ["VendorID"], block_size)
+        rows = rows.join(before, "VendorID", "left").withColumn("running_total", earlier + F.col("_within"))
+        upsert_batch(rows.select("msg_offset", "VendorID", "fare", "running_total"), batch_id, outputs.table("running_totals"))
+        added = accepted.groupBy("VendorID").agg(F.sum("fare").alias("added"))
+        totals = added.join(before, "VendorID", "left").select("VendorID", (earlier + F.col("added")).alias("total"))
+        upsert_batch(totals, batch_id, outputs.table("running_vendors"), ["VendorID"])
 
-        frame = pd.concat(list(batches), ignore_index=True).sort_values("msg_offset", kind="stable")
-        start = state.get[0] if state.exists else 0.0
-        running = start + frame["fare"].cumsum()
-        state.update((float(running.iloc[-1]),))
-        yield pd.DataFrame(
-            {
-                "msg_offset": frame["msg_offset"].to_numpy(),
-                "VendorID": frame["VendorID"].to_numpy(),
-                "fare": frame["fare"].to_numpy(),
-                "running_total": running.to_numpy(),
-            }
-        )
-
-    return step
+    return write
 
 
 def start_running_totals(messages: DataFrame, outputs: Outputs, trigger=None) -> StreamingQuery:
-    """Starts the stateful running-total stream over a message stream."""
+    """Starts the running-total stream over a message stream."""
     classified = ops.classify_messages(messages, ["msg_offset", "payload"])
-    accepted = ops.accepted(classified).select(
-        "msg_offset", F.col("vendor_id").alias("VendorID"), "fare"
-    )
-    totals = accepted.groupBy("VendorID").applyInPandasWithState(
-        make_running_total_step(), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    writer = (
-        totals.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", outputs.table("running_totals"))
-        .option("checkpointLocation", outputs.checkpoint("running_totals"))
-    )
-    with state_partitions(messages.sparkSession, FEW_KEYS_STATE_PARTITIONS):
-        return apply_trigger(writer, trigger).start()
+    accepted = ops.accepted(classified).select("msg_offset", F.col("vendor_id").alias("VendorID"), "fare")
+    writer = accepted.writeStream.option("checkpointLocation", outputs.checkpoint("running_totals"))
+    return apply_trigger(writer.foreachBatch(add_batch(outputs)), trigger).start()
 
 
 def read_running_totals(spark, outputs: Outputs) -> DataFrame:
     """Rows written so far by the running-total stream."""
-    return spark.read.schema(OUTPUT_SCHEMA).parquet(outputs.table("running_totals"))
+    rows = read_if_present(spark, outputs.table("running_totals"), OUTPUT_SCHEMA)
+    return spark.createDataFrame([], OUTPUT_SCHEMA) if rows is None else rows.drop("batch_id")

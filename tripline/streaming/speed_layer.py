@@ -85,6 +85,7 @@ def start_keyed(
     aggregated: DataFrame,
     outputs: Outputs,
     name: str,
+    keys: list[str],
     trigger: dict | None = None,
     partitions: int | None = None,
 ) -> StreamingQuery:
@@ -97,7 +98,7 @@ def start_keyed(
         aggregated.writeStream.queryName(f"{name}-{outputs.root.rsplit('/', 1)[-1]}")
         .outputMode("update")
         .option("checkpointLocation", outputs.checkpoint(name))
-        .foreachBatch(upsert_writer(outputs.table(name)))
+        .foreachBatch(upsert_writer(outputs.table(name), keys))
     )
     with state_partitions(aggregated.sparkSession, partitions):
         return apply_trigger(writer, trigger).start()
@@ -142,7 +143,7 @@ def start_totals(spark: SparkSession, outputs: Outputs, trigger: dict | None = N
         .groupBy(F.col("vendor_id").alias("VendorID"))
         .agg(F.sum("fare").alias("total_fare"), F.count(F.lit(1)).alias("messages"))
     )
-    return start_keyed(totals, outputs, "vendor_totals", trigger, FEW_KEYS_STATE_PARTITIONS)
+    return start_keyed(totals, outputs, "vendor_totals", ["VendorID"], trigger, FEW_KEYS_STATE_PARTITIONS)
 
 
 def start_speed_layer(

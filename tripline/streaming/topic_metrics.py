@@ -11,54 +11,37 @@ from tripline.functions import trips as fx
 from tripline.operators import messages as ops
 from tripline.streaming.speed_layer import FEW_KEYS_STATE_PARTITIONS, Outputs, start_keyed
 
-# Publish-time windows: one hour wide. Messages up to the allowed lateness
-# behind the latest publish time seen still count; older window state is
-# dropped, which keeps the state bounded on an endless topic.
-WINDOW = "1 hour"
-ALLOWED_LATENESS = "2 hours"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def start_status_counts(messages: DataFrame, outputs: Outputs, trigger=None) -> StreamingQuery:
     """Starts a stream counting messages per status into a keyed table."""
     classified = ops.classify_messages(messages, ["msg_offset", "payload"])
     return start_keyed(
-        ops.status_counts(classified), outputs, "status_counts", trigger, FEW_KEYS_STATE_PARTITIONS
+        ops.status_counts(classified), outputs, "status_counts", ["status"], trigger, FEW_KEYS_STATE_PARTITIONS
     )
 
 
 def start_zone_fare_totals(messages: DataFrame, outputs: Outputs, trigger=None) -> StreamingQuery:
     """Starts a stream of accepted fares per pickup zone into a keyed table."""
     classified = ops.classify_messages(messages, ["msg_offset", "payload"])
-    return start_keyed(ops.zone_fare_totals(classified), outputs, "zone_fare_totals", trigger)
+    return start_keyed(ops.zone_fare_totals(classified), outputs, "zone_fare_totals", ["pickup_zone_id"], trigger)
 
 
-def start_vendor_window_totals(
-    messages: DataFrame,
-    outputs: Outputs,
-    trigger=None,
-    window: str = WINDOW,
-    allowed_lateness: str = ALLOWED_LATENESS,
-) -> StreamingQuery:
-    """Accepted fares per vendor per publish-time hour, with a watermark.
+def start_vendor_window_totals(messages: DataFrame, outputs: Outputs, trigger=None) -> StreamingQuery:
+    """Accepted fares per vendor and hour of publish time.
 
-    The wall-clock hour is grouped on together with the event-time window it
-    equals, so the state store can drop windows older than the watermark.
+    A message counts in its hour however late it comes: there is no watermark,
+    and the state is one small row per vendor and hour.
     """
-    timed = messages.withColumn("_event_time", fx.wall_clock_instant("published_at")).withWatermark(
-        "_event_time", allowed_lateness
-    )
-    classified = ops.classify_messages(timed, ["msg_offset", "published_at", "_event_time", "payload"])
-    windowed = (
+    classified = ops.classify_messages(messages, ["msg_offset", "published_at", "payload"])
+    hourly = (
         ops.accepted(classified)
-        .groupBy(
-            F.col("vendor_id").alias("VendorID"),
-            F.window("_event_time", window).alias("_w"),
-            fx.hour_start("published_at").alias("window_start"),
-        )
+        .groupBy(F.col("vendor_id").alias("VendorID"), fx.hour_start("published_at").alias("window_start"))
         .agg(F.count(F.lit(1)).alias("messages"), F.sum("fare").alias("total_fare"))
-        .select("VendorID", "window_start", "messages", "total_fare")
     )
-    return start_keyed(windowed, outputs, "vendor_window_totals", trigger, FEW_KEYS_STATE_PARTITIONS)
+    keys = ["VendorID", "window_start"]
+    return start_keyed(hourly, outputs, "vendor_window_totals", keys, trigger, FEW_KEYS_STATE_PARTITIONS)
 
 
 def payload_key(payload: str = "payload"):
@@ -95,7 +78,8 @@ def start_dedup_vendor_totals(messages: DataFrame, outputs: Outputs, trigger=Non
     Messages are classified first (in the JVM, once); only the small
     (digest, status, vendor, fare) rows go through the per-partition
     de-duplication and then the stateful one, whose state is one 32-byte
-    digest per payload ever seen.
+    digest per payload ever seen. That state is kept in RocksDB, on the
+    executors' disks rather than in their memory.
     """
     classified = ops.classify_messages(messages.withColumn("_payload_key", payload_key()), ["_payload_key", "payload"])
     small = classified.select("_payload_key", "status", "vendor_id", "fare")
@@ -106,4 +90,10 @@ def start_dedup_vendor_totals(messages: DataFrame, outputs: Outputs, trigger=Non
         .groupBy(F.col("vendor_id").alias("VendorID"))
         .agg(F.sum("fare").alias("total_fare"))
     )
-    return start_keyed(totals, outputs, "dedup_vendor_totals", trigger)
+    conf, key = messages.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
+    before = conf.get(key)
+    conf.set(key, ROCKSDB_PROVIDER)
+    try:  # the query keeps the provider that it starts with
+        return start_keyed(totals, outputs, "dedup_vendor_totals", ["VendorID"], trigger)
+    finally:
+        conf.set(key, before)

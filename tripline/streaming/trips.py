@@ -60,7 +60,7 @@ def start_hourly_summary(
             summaries.mean("trip_duration_minutes").alias("average_duration_mins"),
         )
     )
-    return start_keyed(hourly, outputs, "hourly_summary", trigger, FEW_KEYS_STATE_PARTITIONS)
+    return start_keyed(hourly, outputs, "hourly_summary", ["hour_of_day"], trigger, FEW_KEYS_STATE_PARTITIONS)
 
 
 def read_hourly_summary(spark: SparkSession, outputs: Outputs) -> DataFrame:
