@@ -375,3 +375,43 @@ def test_speed_layer_in_continuous_mode(spark, scratch_dir):
         totals.stop()
     actual = [tuple(r) for r in sl.read_vendor_totals(spark, outputs).collect()]
     assert_same_rows(actual, expected_vendor_totals(spark, "sf0.01"))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_archive_holds_every_object_typed(spark, scratch_dir, scale):
+    import json
+    from decimal import Decimal
+
+    from brute import _number
+    from tripline.streaming import archive
+
+    msgs = TripTables(spark, tables(scale)).messages()
+    outputs = sl.Outputs(f"{scratch_dir}/out")
+    stage_in_order(msgs, f"{scratch_dir}/topic", 3, "msg_offset")
+    for _ in range(2):
+        sl.await_all([archive.start_archive(message_stream(spark, f"{scratch_dir}/topic", 1), outputs, NOW)])
+    found = {r["msg_offset"]: r.asDict() for r in archive.read_archive(spark, outputs).collect()}
+    rejects = {r["msg_offset"] for r in archive.read_archive(spark, outputs, rejects=True).collect()}
+    for r in msgs.collect():
+        try:
+            doc = json.loads(r["payload"], parse_float=Decimal)
+        except ValueError:
+            doc = None
+        if not isinstance(doc, dict):
+            assert r["msg_offset"] in rejects
+            continue
+        row = found.pop(r["msg_offset"])
+        assert row["payload"] == r["payload"] and row["published_at"] == r["published_at"]
+        for field in archive.FIELDS:
+            value, kind = doc.get(field.name), field.dataType.simpleString()
+            if kind in ("double", "bigint"):
+                value = _number(value)
+                value = float(value) if kind == "double" and value is not None else value
+                if kind == "bigint":
+                    value = int(value) if value is not None and value == value and value == int(value) else None
+            elif not isinstance(value, str):
+                value = None
+            elif kind == "timestamp_ntz":
+                value = dt.datetime.fromisoformat(value)
+            assert row[field.name] == value or (value != value and row[field.name] != row[field.name]), (field.name, value)
+    assert not found

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripline.operators import cleaning, enrich, profiling, summaries
+from tripline.operators import cleaning, enrich, fleet, profiling, summaries
 from tripline.plans import batch
 from tripline.schemas import AMOUNT_PART_COLUMNS, TRIP_COLUMNS, TRIP_SCHEMA
 from tripline.sources import landing
@@ -55,6 +55,21 @@ top_zones_by_hour = _over_silver(summaries.top_zones_by_hour)
 # Raw-table reports.
 
 
+def _over_trips(op):
+    def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+        return op(TripTables(spark, tables_dir).trips())
+
+    run.__name__ = op.__name__
+    run.__doc__ = op.__doc__
+    return run
+
+
+vendor_idle_gaps = _over_trips(fleet.vendor_idle_gaps)
+vendor_peak_trips = _over_trips(fleet.vendor_peak_trips)
+expected_fares = _over_trips(fleet.expected_fares)
+zone_demand_forecast = _over_trips(fleet.zone_demand_forecast)
+
+
 def zone_lookup_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The zone dimension as the joins read it: renamed, missing-value tokens nulled."""
     return enrich.clean_zone_lookup(TripTables(spark, tables_dir).zones())

@@ -19,7 +19,7 @@ from tripline.sources.keyed import read_latest
 from tripline.sources.landing import land
 from tripline.sources.tables import TripTables
 from tripline.streaming import speed_layer as sl
-from tripline.streaming import running_totals, topic_metrics, trips as trip_streams
+from tripline.streaming import archive, running_totals, topic_metrics, trips as trip_streams
 from tripline.streaming.topic import message_stream
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -103,6 +103,13 @@ def stream_vendor_running_totals(spark: SparkSession, tables_dir: str) -> DataFr
     return running_totals.read_running_totals(spark, outputs)
 
 
+def topic_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every message that holds a JSON object as a typed trip row, archived by a stream."""
+    outputs = sl.Outputs(run_folder(spark, "archive"))
+    sl.await_all([archive.start_archive(_topic_stream(spark, tables_dir), outputs, AVAILABLE_NOW)])
+    return archive.read_archive(spark, outputs)
+
+
 def _keyed_result(outputs: sl.Outputs, spark: SparkSession, name: str, keys: list[str], schema: str):
     return read_latest(spark, outputs.table(name), keys, schema)
 
