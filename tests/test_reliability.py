@@ -108,3 +108,46 @@ def test_a_replayed_batch_keeps_running_totals(spark, scratch_dir):
         total[1 + k % 2] = total.get(1 + k % 2, 0) + 1.0 + k
         expected.append((offset, 1 + k % 2, 1.0 + k, total[1 + k % 2]))
     assert sorted(map(tuple, running_totals.read_running_totals(spark, outputs).collect())) == expected
+
+
+def test_totals_of_a_topic_with_partitions(spark, scratch_dir):
+    from tripline.streaming import partitions
+
+    schema = f"{MESSAGES}, partition_id int"
+    batches = [[(*message(0, 5), 0), (*message(0, 7), 1)], [(*message(1, 2), 1), (*message(1, 3, vendor=2), 0), (2, None, "broken", 1)]]
+    outputs, served = sl.Outputs(f"{scratch_dir}/out"), {}
+    serve = lambda batch, _: served.update(map(tuple, batch.collect()))
+    for rows in batches:
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{scratch_dir}/topic")
+        topic = spark.readStream.schema(schema).parquet(f"{scratch_dir}/topic")
+        sl.await_all(partitions.start_partition_totals(topic, outputs, {"availableNow": True}, serve))
+    found = {tuple(r) for r in partitions.read_partition_totals(spark, outputs).collect()}
+    assert found == {(0, 1, 1, 5.0, 0), (1, 1, 2, 9.0, 1), (0, 2, 1, 3.0, 1)}
+    assert served == {1: 14.0, 2: 3.0}
+    assert [tuple(r) for r in partitions.read_rejects(spark, outputs).collect()] == [(1, 2, "broken")]
+
+
+def test_kafka_records_keep_their_partition(spark):
+    from tripline.streaming.topic import kafka_messages
+
+    # A record as the Kafka source gives it, made up for the test.
+    records = spark.createDataFrame(
+        [(b"{}", 3, 17, dt.datetime(2023, 2, 1))], "value binary, partition int, offset long, timestamp timestamp"
+    )
+    assert kafka_messages(records).drop("published_at").collect() == [(3, 17, "{}")]
+
+
+def test_totals_are_set_in_redis_by_key(spark, scratch_dir):
+    from tripline.sources.keyed import redis_writer
+
+    # Stands in for the redis package: notes what would be sent to the server.
+    Path(scratch_dir, "redis.py").write_text(
+        "class Redis:\n"
+        "    def __init__(self, **to): self.sent = []\n"
+        "    def pipeline(self, **kind): return self\n"
+        "    def set(self, key, value): self.sent.append(f'{key}={value}')\n"
+        f"    def execute(self): open('{scratch_dir}/sent', 'a').write(''.join(x + chr(10) for x in self.sent))\n"
+    )
+    spark.sparkContext.addPyFile(f"{scratch_dir}/redis.py")
+    redis_writer("nowhere")(spark.createDataFrame([(1, 2.5), (2, 4.0)], "VendorID long, total_fare double"), 0)
+    assert sorted(Path(scratch_dir, "sent").read_text().split()) == ["realtime_fare:vendor:1=2.5", "realtime_fare:vendor:2=4.0"]

@@ -103,12 +103,21 @@ def publish_sample(
     seed: int = SAMPLE_SEED,
     wait_timeout_s: float = 900.0,
     poll_s: float = 30.0,
+    kafka_servers: str | None = None,
 ) -> int:
-    """Waits for silver, samples n rows, publishes them; returns messages sent."""
+    """Waits for silver, samples n rows, publishes them; returns messages sent.
+
+    ``topic_path`` is the folder of a file topic or, with ``kafka_servers``, the
+    name of a Kafka topic.
+    """
     silver = wait_for_table(spark, silver_path, silver_schema(), wait_timeout_s, poll_s)
     if silver is None:
         return 0
     values = encode_messages(sample_exact_n(silver, n, seed))
+    if kafka_servers:
+        obs = Observation("messages_sent")
+        write_kafka(values.observe(obs, F.count(F.lit(1)).alias("n")), kafka_servers, topic_path)
+        return int(obs.get["n"])
     sent = write_topic(as_topic_rows(values, next_offset(spark, topic_path)), topic_path)
     log.info("messages published: %d", sent)
     return sent

@@ -15,6 +15,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripline.functions.messages import vendor_key
+
 BATCH_COLUMN = "batch_id"
 SNAPSHOT_COLUMN = "through_batch"
 BATCHES_PER_SNAPSHOT = 200
@@ -114,7 +116,7 @@ def read_latest(spark: SparkSession, path: str, keys: list[str], schema=None, be
 def redis_writer(host: str, port: int = 6379, db: int = 0):
     """A ``foreachBatch`` function that sets each key to its absolute total in Redis.
 
-    Expects ``key_name`` and ``total_fare`` columns (see ``vendor_total_keys``).
+    Expects ``VendorID`` and ``total_fare``; keys are those of ``vendor_key``.
     Writes run on executors, one connection per partition; setting absolute
     values makes a replayed batch harmless. Needs the ``redis`` package on the
     executors.
@@ -130,6 +132,6 @@ def redis_writer(host: str, port: int = 6379, db: int = 0):
         pipe.execute()
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select("key_name", "total_fare").foreachPartition(write_partition)
+        batch.select(vendor_key("VendorID").alias("key_name"), "total_fare").foreachPartition(write_partition)
 
     return write

@@ -17,6 +17,7 @@ query resumes where it stopped and no message is lost or counted twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -28,6 +29,7 @@ from tripline.functions.messages import ACCEPTED, REJECTED
 from tripline.operators import messages as ops
 from tripline.sources.keyed import read_latest, upsert_writer
 
+BatchWriter = Callable[[DataFrame, int], None]
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
 
 VENDOR_TOTALS_SCHEMA = "VendorID bigint, total_fare double, messages bigint, batch_id bigint"
@@ -88,17 +90,27 @@ def start_keyed(
     keys: list[str],
     trigger: dict | None = None,
     partitions: int | None = None,
+    serve: BatchWriter | None = None,
 ) -> StreamingQuery:
     """Runs a streaming aggregate in update mode into the keyed table ``name``.
 
+    ``serve`` also gets every batch of absolute values once they are stored, to
+    hand them to a key-value store.
     ``partitions`` sets the state partitions on first start (None: the
     session's shuffle partitions).
     """
+    upsert = upsert_writer(outputs.table(name), keys)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        upsert(batch, batch_id)
+        if serve:
+            serve(batch, batch_id)
+
     writer = (
         aggregated.writeStream.queryName(f"{name}-{outputs.root.rsplit('/', 1)[-1]}")
         .outputMode("update")
         .option("checkpointLocation", outputs.checkpoint(name))
-        .foreachBatch(upsert_writer(outputs.table(name), keys))
+        .foreachBatch(write)
     )
     with state_partitions(aggregated.sparkSession, partitions):
         return apply_trigger(writer, trigger).start()
@@ -135,7 +147,9 @@ def classified_stream(spark: SparkSession, outputs: Outputs) -> DataFrame:
     return spark.readStream.schema(CLASSIFIED_SCHEMA).parquet(outputs.table("classified"))
 
 
-def start_totals(spark: SparkSession, outputs: Outputs, trigger: dict | None = None) -> StreamingQuery:
+def start_totals(
+    spark: SparkSession, outputs: Outputs, trigger: dict | None = None, serve: BatchWriter | None = None
+) -> StreamingQuery:
     """Sums accepted fares per vendor in the state store and upserts absolute totals."""
     totals = (
         classified_stream(spark, outputs)
@@ -143,11 +157,11 @@ def start_totals(spark: SparkSession, outputs: Outputs, trigger: dict | None = N
         .groupBy(F.col("vendor_id").alias("VendorID"))
         .agg(F.sum("fare").alias("total_fare"), F.count(F.lit(1)).alias("messages"))
     )
-    return start_keyed(totals, outputs, "vendor_totals", ["VendorID"], trigger, FEW_KEYS_STATE_PARTITIONS)
+    return start_keyed(totals, outputs, "vendor_totals", ["VendorID"], trigger, FEW_KEYS_STATE_PARTITIONS, serve)
 
 
 def start_speed_layer(
-    messages: DataFrame, outputs: Outputs, trigger: dict | None = None
+    messages: DataFrame, outputs: Outputs, trigger: dict | None = None, serve: BatchWriter | None = None
 ) -> list[StreamingQuery]:
     """Starts the classifier and the totals stream over a message stream.
 
@@ -158,7 +172,7 @@ def start_speed_layer(
     classifier = start_classifier(messages, outputs, trigger)
     if trigger and (trigger.get("availableNow") or trigger.get("once")):
         await_all([classifier])
-    return [classifier, start_totals(messages.sparkSession, outputs, trigger)]
+    return [classifier, start_totals(messages.sparkSession, outputs, trigger, serve)]
 
 
 def await_all(queries: list[StreamingQuery], timeout_s: float | None = None) -> None:

@@ -1,6 +1,6 @@
 """The trip topic as a stream: a folder of message files, or a Kafka topic.
 
-Both give the same columns: msg_offset, published_at, payload. The file form
+Both give msg_offset, published_at and payload; a Kafka topic also gives partition_id. The file form
 reads every file already present on first start (the earliest offset) and then
 each file as it arrives; the checkpoint records which files were read.
 """
@@ -31,7 +31,8 @@ def kafka_message_stream(
 
     Needs the Spark Kafka connector on the classpath. The record offset is the
     message offset, the record timestamp the publish time (read in the session
-    time zone, which should be UTC) and the value the payload text.
+    time zone, which should be UTC) and the value the payload text. Offsets
+    repeat between a topic's partitions, so ``partition_id`` comes with them.
     """
     reader = (
         spark.readStream.format("kafka")
@@ -42,7 +43,13 @@ def kafka_message_stream(
     for k, v in options.items():
         reader = reader.option(k, v)
     raw = reader.load()
-    return raw.select(
+    return kafka_messages(raw)
+
+
+def kafka_messages(records: DataFrame) -> DataFrame:
+    """Records of the Kafka source as messages."""
+    return records.select(
+        F.col("partition").alias("partition_id"),
         F.col("offset").alias("msg_offset"),
         F.col("timestamp").cast("timestamp_ntz").alias("published_at"),
         F.col("value").cast("string").alias("payload"),
