@@ -96,6 +96,13 @@ def test_keyed_table_reads_a_snapshot_and_later_batches(spark, scratch_dir):
     assert sorted(p.name for p in Path(snapshot_path(path)).glob("through*")) == ["through_batch=2", "through_batch=5"]
 
 
+def test_snapshots_of_an_empty_keyed_table(spark, scratch_dir):
+    path, schema = f"{scratch_dir}/keyed", "k long, v double"
+    for batch in range(3):
+        upsert_batch(spark.createDataFrame([(1, 2.0)] * (batch == 2), schema), batch, path, ["k"], every=1)
+        assert read_latest(spark, path, ["k"], f"{schema}, batch_id long").count() == (batch == 2)
+
+
 def test_a_replayed_batch_keeps_running_totals(spark, scratch_dir):
     outputs = sl.Outputs(f"{scratch_dir}/out")
     write = running_totals.add_batch(outputs, block_size=2)

@@ -20,6 +20,8 @@ from tripline.functions.messages import vendor_key
 BATCH_COLUMN = "batch_id"
 SNAPSHOT_COLUMN = "through_batch"
 BATCHES_PER_SNAPSHOT = 200
+# Spark's conditions for a path that is missing, and for one that holds no file yet.
+NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def read_if_present(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
@@ -31,7 +33,7 @@ def read_if_present(spark: SparkSession, path: str, schema=None) -> DataFrame |
     try:
         return reader.parquet(path)
     except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
+        if error.getCondition() not in NOTHING_WRITTEN:
             raise
         return None
 
