@@ -12,12 +12,17 @@ from pyspark.sql import SparkSession
 _shipped: set[str] = set()
 
 
+#: Bytes of rows that Spark hands to Python at a time: rows here may hold very long texts.
+BATCH_BYTES = 8 << 20
+
+
 def ship_package(spark: SparkSession) -> None:
-    """Sends this package to the executors, once per application.
+    """Sends this package to the executors, once per application, and bounds its batches.
 
     The operators here run helpers in Python on executors, which need not have the
     package installed. Spark serves the archive from its driver.
     """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     app = spark.sparkContext.applicationId
     if app in _shipped:
         return

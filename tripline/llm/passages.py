@@ -84,6 +84,13 @@ def _lists(rows: list[np.ndarray], kind: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(ends, pa.array(np.concatenate(rows) if rows else [], kind))
 
 
+def _starts(ranges: pa.ListArray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Each row's first and last window starts."""
+    at = ranges.offsets.to_numpy() - ranges.offsets[0].as_py()
+    first, last = (x.to_numpy() for x in ranges.flatten().flatten())
+    return [(first[a:b], last[a:b]) for a, b in zip(at[:-1], at[1:])]
+
+
 def _described(level: int, length: int):
     """Per text: number of words, SHA-256 of them joined by blanks, and the first level's runs."""
 
@@ -110,12 +117,12 @@ def _next_runs(level: int, length: int):
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ranges = batch.column("ranges").to_pylist()
+            ranges = _starts(batch.column("ranges"))
             out = []
             for group in words_of(batch.column("text")):
                 for a, b, own in zip(group.first[:-1], group.first[1:], ranges[group.rows]):
                     hashes, first, last = standing_runs(group.hashes[a:b], level, length)
-                    asked = covered(max(1, b - a), *(np.array([r[k] for r in own], int) for k in ("first", "last")), 1)
+                    asked = covered(max(1, b - a), *own, 1)
                     upto = np.r_[0, np.cumsum(asked)]
                     keep = upto[last + 1] > upto[first]
                     out.append((hashes[keep].view(np.int64), first[keep], last[keep]))
@@ -133,12 +140,12 @@ def _cut(length: int):
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ranges = batch.column("ranges").to_pylist()
+            ranges = _starts(batch.column("ranges"))
             texts, removed = [], []
             for group in words_of(batch.column("text")):
                 for row, own in enumerate(ranges[group.rows]):
                     count = int(group.first[row + 1] - group.first[row])
-                    gone = covered(count, *(np.array([r[k] for r in own], int) for k in ("first", "last")), length)
+                    gone = covered(count, *own, length)
                     removed.append(int(gone.sum()))
                     texts.append(joined_words(group, row, ~gone).decode())
             yield pa.RecordBatch.from_arrays(

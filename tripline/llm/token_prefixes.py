@@ -38,7 +38,7 @@ PIECES = re.compile(
 INNER_BLANK = re.compile(r"\s \s")
 SPACE_RUN = re.compile(f"[{SPACES}\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{{2,}}")
 #: Pieces remembered at most, and the longest one worth remembering.
-MEMORY, REMEMBERED_LENGTH = 500_000, 48
+MEMORY, REMEMBERED_LENGTH = 300_000, 48
 
 
 def byte_alphabet() -> dict[int, str]:
@@ -52,16 +52,22 @@ def byte_alphabet() -> dict[int, str]:
 
 
 class Remembered(dict):
-    """A dictionary that works out missing values and starts anew when it is full."""
+    """A dictionary that works out missing values and forgets those not used for long.
+
+    When half of what may be remembered is new, the older half is given up.
+    """
 
     def __init__(self, work_out, most: int = MEMORY):
         super().__init__()
-        self.work_out, self.most = work_out, most
+        self.work_out, self.half, self.older = work_out, most // 2, {}
 
     def __missing__(self, key):
-        value = self.work_out(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.work_out(key)
         if len(key) <= REMEMBERED_LENGTH:
-            if len(self) >= self.most:
+            if len(self) >= self.half:
+                self.older = dict(self)
                 self.clear()
             self[key] = value
         return value
