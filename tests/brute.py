@@ -17,14 +17,19 @@ def _number(value):
     if isinstance(value, float):  # only NaN and the infinities, see classify
         return value
     if isinstance(value, str) and PLAIN_DECIMAL.fullmatch(value):
-        return Decimal(value.strip())
+        return _real(value.strip())
     return None
 
 
+def _real(text):
+    """A JSON number with a fraction or exponent; one with an exponent is a double."""
+    return Decimal(float(text)) if "e" in text.lower() and math.isfinite(float(text)) else Decimal(text)
+
+
 def classify(payload):
     """(status, vendor_id, fare) of one payload text."""
     try:
-        doc = json.loads(payload, parse_float=Decimal)
+        doc = json.loads(payload, parse_float=_real)
     except (ValueError, TypeError):
         return ("rejected", None, None)
     if not isinstance(doc, dict):

@@ -110,9 +110,14 @@ def numeric_value(value: Column, value_type: Column) -> Column:
 
 
 def whole_number(value: Column, value_type: Column) -> Column:
-    """A whole number (1.0 is 1), or text holding one, as an exact long; null otherwise."""
-    x = F.when(value_type.isin("number", "string"), _decimal_text(value)).try_cast("decimal(38,15)")
-    return F.when(F.floor(x) == x, x.try_cast("long"))
+    """A whole number (1.0 is 1), or text holding one, as an exact long; null otherwise.
+
+    A number written with an exponent is a double and has that double's value.
+    """
+    text = F.when(value_type.isin("number", "string"), _decimal_text(value))
+    x = numeric_value(value, value_type)
+    exact = F.when(text.rlike("[eE]"), x.try_cast("long")).otherwise(text.try_cast("decimal(38,15)").try_cast("long"))
+    return F.when(F.floor(x) == x, exact)
 
 
 def whole_number_field(parsed: Column, name: str) -> Column:
