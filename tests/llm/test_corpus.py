@@ -108,6 +108,19 @@ def test_mixed_rows_are_those_planned(sources):
     assert planned.select("shard").distinct().count() == 6 and BLOCKS == 1 << 10
 
 
+def test_a_mix_cuts_one_document_of_a_source_at_most(spark):
+    # Few ids for many texts, so that a block has many documents; some rows are exact copies.
+    texts = [(k % 7, " ".join(["word"] * (k % 50 + 1)), "ab"[k % 2], 5 * (k % 50 + 1) - 1) for k in range(2000)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string, source string, n_chars int").repartition(5)
+    planned = plan_mix(documents).select("source", "size", "target", F.explode("draws.words").alias("words")).toPandas()
+    cut = planned[planned["words"] < planned["size"]]
+    assert len(planned) > 1000 and cut.groupby("source").size().max() <= 1
+    for _, own in planned.groupby("source"):
+        assert abs(own["words"].sum() - own["target"].iloc[0]) <= 3
+    mixed = mix_sources(documents)
+    assert mixed.where("n_chars != length(text)").isEmpty() and mixed.count() == len(planned)
+
+
 def test_each_speaker_is_the_assistant_once(spark):
     # A dialogue made up for the test.
     turns = [(1, 0, "system", "be kind"), (1, 1, "ann", "hi"), (1, 2, "bob", "hello"), (1, 3, "ann", None), (1, 70, "bob", "bye"),
