@@ -30,12 +30,16 @@ def keep_good_documents(spark: SparkSession, documents: DataFrame, tables: str)
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
     """Keeps the first document of each group of near duplicates.
 
-    Rows that share an id count as one document, of which one row stays. Documents without
-    an id all stay.
+    Of rows that share an id, one stays. Rows without an id come after all others in their
+    group, and stay only if they are its first.
     """
-    groups = stored(near_duplicates(documents, 80).where("doc_id is not null"), "groups")
-    left = documents.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti")
-    repeated = groups.groupBy("doc_id").count().where("count > 1")
+    rows, key = documents, "doc_id"
+    if not documents.where("doc_id is null").isEmpty():
+        in_order = documents.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+        rows, key = stored(in_order.withColumn("row_key", F.monotonically_increasing_id()), "keyed"), "row_key"
+    groups = stored(near_duplicates(rows.select(F.col(key).alias("doc_id"), "text"), 80), "groups")
+    left = rows.join(groups.where("not kept").select(F.col("doc_id").alias(key)), key, "left_anti")
+    repeated = documents.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
     if not repeated.isEmpty():
         without_id = left.where("doc_id is null")
         left = left.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(without_id)

@@ -157,3 +157,16 @@ def test_pipeline_stages_take_odd_rows(spark):
     for documents in (odd, odd.limit(0)):
         for _, stage in corpus_pipeline.STAGES:
             documents = corpus_pipeline.stored(stage(spark, documents, tables("sf0.001")), "odd")
+
+
+def test_one_of_equal_documents_stays_without_ids(spark):
+    import corpus_pipeline
+
+    # Texts made up for the test, long enough to be repeated passages.
+    one, two = (" ".join(f"{w}{k}" for k in range(60)) for w in "ab")
+    rows = [(None, one, "s", 1), (7, one, "s", 1), (None, two, "s", 1), (None, two, "s", 1), (9, "short", "s", 1), (None, "", "s", 1)]
+    left = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.remove_repeated_passages):
+        left = corpus_pipeline.stored(stage(spark, left, ""), "left")
+        found = {(r["doc_id"], r["text"]) for r in left.collect() if r["text"]}
+        assert found == {(7, one), (None, two), (9, "short")}
