@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.llm.executors import tokenizer_path
+from tripline.llm.hard_negatives import hard_negatives
+from tripline.llm.importance import importance_sample
+from tripline.llm.language_model import score_texts
 from tripline.llm.mixing import plan_mix, words_taken
 from tripline.llm.near_duplicates import near_duplicates
 from tripline.llm.near_vectors import near_vectors
@@ -91,3 +94,26 @@ def passage_removals(spark: SparkSession, tables: str) -> DataFrame:
 def speaker_perspectives(spark: SparkSession, tables: str) -> DataFrame:
     """Every conversation as each of its speakers would be trained to continue it."""
     return rotate_perspectives(spark.read.parquet(f"{tables}/conversations.parquet"))
+
+
+def target_like_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Weights of all documents by their likeness to the benchmark texts, and a draw of 5%."""
+    documents, target = (spark.read.parquet(f"{tables}/{name}.parquet") for name in ("documents", "benchmark"))
+    drawn = importance_sample(documents, target)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely a model of the corpus finds each document; a tenth of them stay out of it."""
+    documents = spark.read.parquet(f"{tables}/documents.parquet")
+    return score_texts(documents, F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0)
+
+
+def contrastive_negatives(spark: SparkSession, tables: str) -> DataFrame:
+    """Hard negatives for every hundredth vector.
+
+    Every seventh vector gets the next label, as mislabelled rows would.
+    """
+    vectors = spark.read.parquet(f"{tables}/embeddings.parquet")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(vectors.withColumn("label", label), F.col("vec_id") % 100 == 0)

@@ -18,9 +18,9 @@ def is_zero(embedding: str) -> Column:
     return F.forall(embedding, lambda x: x == 0)
 
 
-def usable(vectors: DataFrame) -> DataFrame:
-    """``vec_id`` and ``embedding`` of the rows with an id and a finite vector."""
-    return vectors.select("vec_id", "embedding").where(F.col("vec_id").isNotNull() & is_finite("embedding"))
+def usable(vectors: DataFrame, *others: str) -> DataFrame:
+    """``vec_id``, ``embedding`` and ``others`` of the rows with an id and a finite vector."""
+    return vectors.select("vec_id", "embedding", *others).where(F.col("vec_id").isNotNull() & is_finite("embedding"))
 
 
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
