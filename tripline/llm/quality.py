@@ -1,7 +1,7 @@
 """Text quality by compression: which labelled texts does a text resemble?
 
-Two zstandard dictionaries are built, one from good and one from bad labelled texts. A text
-is compressed with each, in pieces short enough that the dictionary matters more than the
+Zstandard dictionaries are built from good and from bad labelled texts. A text is compressed
+with each, in pieces short enough that the dictionary matters more than the
 text's own repetition. The difference of the two sizes, divided by the text's length, is
 turned into the probability of a good label by a logistic curve.
 """
@@ -27,16 +27,15 @@ PIECE_BYTES = 512
 DICTIONARY_BYTES = 32_768
 #: Labelled texts of each class that a model is fitted on at most.
 CLASS_TEXTS = 3000
-#: Pieces of one text, spread over all of it, that may go into a dictionary.
-TEXT_PIECES = 8
+#: Pieces of each class that dictionaries are made of at most, drawn from all its texts' pieces.
+CLASS_PIECES = 24_000
 LEVEL = 3
 
 
 class QualityModel(NamedTuple):
-    """Dictionaries of bad and good texts, and the curve's slope and offset."""
+    """Pairs of dictionaries, of bad and of good texts, and the curve's slope and offset."""
 
-    bad: bytes
-    good: bytes
+    pairs: tuple[tuple[bytes, bytes], ...]
     slope: float = 1.0
     offset: float = 0.0
 
@@ -54,10 +53,12 @@ def compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
 
 
 def size_difference(model: QualityModel, text: str) -> float:
-    """Compressed bytes with the bad dictionary less those with the good one, per byte of text."""
-    bad, good = compressor(model.bad).compress, compressor(model.good).compress
-    parts = pieces(text)
-    return sum(len(bad(p)) - len(good(p)) for p in parts) / max(1, sum(map(len, parts)))
+    """Compressed bytes with a bad dictionary less those with the good one, per byte of text, on average."""
+    parts, total = pieces(text), 0
+    for pair in model.pairs:
+        bad, good = (compressor(dictionary).compress for dictionary in pair)
+        total += sum(len(bad(p)) - len(good(p)) for p in parts)
+    return total / max(1, sum(map(len, parts))) / len(model.pairs)
 
 
 def logistic_curve(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
@@ -88,8 +89,9 @@ def fit_quality(documents: DataFrame, labels: DataFrame) -> QualityModel:
 
     ``documents`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``quality`` (1
     good, 0 bad; other values and nulls are skipped). At most CLASS_TEXTS texts of each
-    class are used, chosen by a hash of their ids. The curve is fitted on two halves, each
-    measured with dictionaries of the other one, and weighs the classes by their shares of
+    class are used, chosen by a hash of their ids, and at most CLASS_PIECES pieces of these, drawn
+    by a hash from all of them. Each half of the texts has its dictionaries. The curve is fitted
+    on both halves, each measured with the other's, and weighs the classes by their shares of
     all labels.
     """
     ship_package(documents.sparkSession)
@@ -101,25 +103,23 @@ def fit_quality(documents: DataFrame, labels: DataFrame) -> QualityModel:
     sample = documents.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
     sample = stored(sample.select(half, "quality", F.coalesce("text", F.lit("")).alias("text")), "labelled")
 
-    def some_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def all_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for half, quality, text in zip(*(c.to_pylist() for c in batch.columns)):
-                parts = pieces(text)
-                places = np.unique(np.linspace(0, len(parts) - 1, min(len(parts), TEXT_PIECES)).astype(int))
-                rows += [(half, quality, parts[k]) for k in places]
-            columns = list(zip(*rows)) or [()] * 3
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int32(), pa.binary()))], ["half", "quality", "piece"])
-
-    shown = sample.mapInArrow(some_pieces, "half int, quality int, piece binary").collect()
+            parts = [pieces(text) for text in batch.column("text").to_pylist()]
+            row = pa.array(np.repeat(np.arange(len(parts)), [len(p) for p in parts]))
+            piece = pa.array([p for own in parts for p in own], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("half").take(row), batch.column("quality").take(row), piece], ["half", "quality", "piece"])
+
+    shown = stored(sample.mapInArrow(all_pieces, "half int, quality int, piece binary"), "pieces")
+    drawn = [shown.where(F.col("quality") == q).orderBy(F.xxhash64("piece"), "half").limit(CLASS_PIECES) for q in (0, 1)]
+    shown = drawn[0].union(drawn[1]).collect()
     shown = sorted((r["half"], r["quality"], bytes(r["piece"])) for r in shown)
-    trained = lambda halves: QualityModel(*(_dictionary([p for h, q, p in shown if q == quality and h in halves]) for quality in (0, 1)))
-    halves = trained((0,)), trained((1,))
+    pairs = tuple(tuple(_dictionary([p for h, q, p in shown if (h, q) == (half, quality)]) for quality in (0, 1)) for half in (0, 1))
     measured = pd.concat(
-        _with_measure(sample.where(F.col("half") == 1 - k), "difference", partial(size_difference, model)).select("difference", "quality").toPandas()
-        for k, model in enumerate(halves)
+        _with_measure(sample.where(F.col("half") == 1 - k), "difference", partial(size_difference, QualityModel((pair,)))).select("difference", "quality").toPandas()
+        for k, pair in enumerate(pairs)
     )
-    model = trained((0, 1))
+    model = QualityModel(pairs)
     if measured["quality"].nunique() < 2:
         return model
     weight = measured["quality"].map(counts) / measured["quality"].map(measured["quality"].value_counts())
