@@ -99,16 +99,17 @@ def test_a_mix_meets_its_targets(sources):
 
 
 def test_mixed_rows_are_those_planned(sources):
-    planned = plan_mix(sources, shards=6).select("doc_id", F.explode("draws").alias("d")).select("doc_id", "d.*")
+    planned = plan_mix(sources, shards=6).select("doc_id", "size", F.explode("draws").alias("d")).select("doc_id", "size", "d.*")
     mixed = mix_sources(sources, shards=6)
-    assert mixed.columns == [*sources.columns, "shard"]
+    assert mixed.columns == [*sources.columns, "shard"] and mixed.where("size != 5").isEmpty()
     words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
     rows = lambda frame: sorted(map(str, frame.collect()))
-    assert rows(mixed.select("doc_id", "shard", words.alias("words"))) == rows(planned)
+    taken = planned.where("2 * words >= size").select("doc_id", "shard", F.col("size").alias("words"))
+    assert rows(mixed.select("doc_id", "shard", words.alias("words"))) == rows(taken)
     assert planned.select("shard").distinct().count() == 6 and BLOCKS == 1 << 10
 
 
-def test_a_mix_cuts_one_document_of_a_source_at_most(spark):
+def test_a_mix_holds_whole_documents(spark):
     # Few ids for many texts, so that a block has many documents; some rows are exact copies.
     texts = [(k % 7, " ".join(["word"] * (k % 50 + 1)), "ab"[k % 2], 5 * (k % 50 + 1) - 1) for k in range(2000)]
     documents = spark.createDataFrame(texts, "doc_id long, text string, source string, n_chars int").repartition(5)
@@ -118,7 +119,7 @@ def test_a_mix_cuts_one_document_of_a_source_at_most(spark):
     for _, own in planned.groupby("source"):
         assert abs(own["words"].sum() - own["target"].iloc[0]) <= 3
     mixed = mix_sources(documents)
-    assert mixed.where("n_chars != length(text)").isEmpty() and mixed.count() == len(planned)
+    assert {tuple(r) for r in mixed.drop("shard").collect()} <= set(texts) and len(planned) - 2 <= mixed.count() <= len(planned)
 
 
 def test_each_speaker_is_the_assistant_once(spark):
@@ -214,3 +215,18 @@ def test_one_of_equal_documents_stays_without_ids(spark):
         left = corpus_pipeline.stored(stage(spark, left, ""), "left")
         found = {(r["doc_id"], r["text"]) for r in left.collect() if r["text"]}
         assert found == {(7, one), (None, two), (9, "short")}
+
+
+def test_stages_leave_other_columns_alone(spark):
+    import corpus_pipeline
+    from conftest import tables
+
+    names = ["key", "place", "turn", "draw", "_bin", "row_key", "quality_score", "score", "shard", "size", "block", "others", "kept"]
+    documents = spark.read.parquet(f"{tables('sf0.001')}/documents.parquet")
+    documents = documents.select(*[F.concat(F.lit(n), "doc_id").alias(n) for n in names], "*")
+    left = documents
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        left = corpus_pipeline.stored(stage(spark, left, tables("sf0.001")), name.replace(" ", "-"))
+        assert left.dtypes == documents.dtypes and not left.isEmpty()
+        for column in names:
+            assert left.where(F.col(column) != F.concat(F.lit(column), "doc_id")).isEmpty(), (name, column)

@@ -17,6 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripline.llm.columns import ASIDE, brought_back, set_aside
 from tripline.llm.components import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -192,17 +193,13 @@ def words_taken() -> Column:
 def mix_sources(documents: DataFrame, **plan) -> DataFrame:
     """The mixed documents, shard by shard in random order: a row for each time one is taken.
 
-    Columns are those of the documents and ``shard``. A document that is taken in part has
-    its first words, joined by blanks, and a ``n_chars`` is brought up to date. See :func:`plan_mix` for the parameters.
+    Columns are those of the documents and ``shard``, which replaces one of that name. Only
+    whole documents are taken: one that the plan cuts short stays if most of it was planned.
+    See :func:`plan_mix` for the parameters.
     """
     seed = plan.get("seed", 11)
-    planned = plan_mix(documents, **plan)
-    taken = planned.select("*", F.posexplode("draws").alias("turn", "draw"))
-    first = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), 1, F.col("draw.words").cast("int")), " ")
-    is_cut = F.col("draw.words") < F.col("size")
-    cut = taken.withColumn("text", F.when(is_cut, first).otherwise(F.col("text")))
-    if "n_chars" in documents.columns:
-        cut = cut.withColumn("n_chars", F.when(is_cut, F.length("text")).otherwise(F.col("n_chars")).cast(documents.schema["n_chars"].dataType))
-    kept = [F.col(f"`{c}`") for c in documents.columns if c.lower() != "shard"]
-    rows = cut.select(*kept, F.col("draw.shard").alias("shard"), F.xxhash64(F.lit(seed), "doc_id", "turn").alias("place"))
-    return rows.repartition(plan.get("shards", 64), "shard").sortWithinPartitions("shard", "place").drop("place")
+    planned = plan_mix(set_aside(documents, "doc_id", "text", "source"), **plan)
+    taken = planned.select("*", F.posexplode("draws").alias("turn", "draw")).where(F.col("draw.words") * 2 >= F.col("size"))
+    placed = taken.select("doc_id", "text", "source", ASIDE, F.col("draw.shard").alias("shard"), F.xxhash64(F.lit(seed), "doc_id", "turn").alias("place"))
+    rows = placed.repartition(plan.get("shards", 64), "shard").sortWithinPartitions("shard", "place")
+    return brought_back(rows.withColumnRenamed("shard", "_shard"), [c for c in documents.columns if c != "shard"], F.col("_shard").alias("shard"))

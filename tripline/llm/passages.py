@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripline.llm.columns import brought_back, set_aside
 from tripline.llm.components import stored
 from tripline.llm.executors import ship_package
 from tripline.llm.words import Words, run_hashes, words_of
@@ -222,10 +223,11 @@ def remove_repeats(documents: DataFrame, length: int = 35) -> DataFrame:
     Texts of which nothing is removed stay as they are. Documents of which nothing is left
     are gone. Other columns are kept, but a ``n_chars`` is brought up to date.
     """
-    keyed = _keyed(documents)
+    counted = ["n_chars"] if "n_chars" in documents.columns else []
+    keyed = _keyed(set_aside(documents, "doc_id", "text", *counted))
     _, cuts = _judged(keyed, length)
-    joined = keyed.join(cuts, "key", "left").where("kept_text is null or kept_text != ''")
-    left = joined.withColumn("text", F.coalesce("kept_text", "text"))
-    if "n_chars" in documents.columns:
-        left = left.withColumn("n_chars", F.when(F.col("kept_text").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(documents.schema["n_chars"].dataType))
-    return left.select(*[F.col(f"`{c}`") for c in documents.columns])
+    left = keyed.join(cuts, "key", "left").where("kept_text is null or kept_text != ''")
+    for name in counted:
+        n_chars = F.when(F.col("kept_text").isNull(), F.col(name)).otherwise(F.length("kept_text"))
+        left = left.withColumn(name, n_chars.cast(documents.schema[name].dataType))
+    return brought_back(left.withColumn("text", F.coalesce("kept_text", "text")), documents.columns)
