@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripline.llm.columns import ASIDE, brought_back, set_aside
 from tripline.llm.components import stored
 from tripline.llm.executors import tokenizer_path
 from tripline.llm.jobs import GOOD_SCORE
@@ -23,8 +24,8 @@ from tripline.llm.quality import fit_quality, score_quality
 def keep_good_documents(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
     """Drops the documents that the quality classifier takes for bad ones."""
     model = fit_quality(documents, spark.read.parquet(f"{tables}/labels.parquet"))
-    scored = score_quality(documents, model, "quality_score")
-    return scored.where(F.col("quality_score") >= GOOD_SCORE).select(*documents.columns)
+    scored = score_quality(set_aside(documents, "text"), model)
+    return brought_back(scored.where(F.col("score") >= GOOD_SCORE), documents.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
@@ -33,17 +34,18 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, tables: str)
     Of rows that share an id, one stays. Rows without an id come after all others in their
     group, and stay only if they are its first.
     """
-    rows, key = documents, "doc_id"
+    aside = rows = set_aside(documents, "doc_id", "text")
+    key = "doc_id"
     if not documents.where("doc_id is null").isEmpty():
-        in_order = documents.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+        in_order = aside.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
         rows, key = stored(in_order.withColumn("row_key", F.monotonically_increasing_id()), "keyed"), "row_key"
     groups = stored(near_duplicates(rows.select(F.col(key).alias("doc_id"), "text"), 80), "groups")
     left = rows.join(groups.where("not kept").select(F.col("doc_id").alias(key)), key, "left_anti")
-    repeated = documents.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
+    repeated = documents.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1")
     if not repeated.isEmpty():
         without_id = left.where("doc_id is null")
         left = left.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(without_id)
-    return left.select(*documents.columns)
+    return brought_back(left, documents.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
@@ -53,7 +55,8 @@ def remove_repeated_passages(spark: SparkSession, documents: DataFrame, tables:
 
 def mix_by_weight(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
     """Repeats and thins out documents so that the sources have their weights' shares."""
-    return mix_sources(documents).select(*documents.columns)
+    mixed = mix_sources(set_aside(documents, "doc_id", "text", "source").withColumnRenamed(ASIDE, "others"))
+    return brought_back(mixed.withColumnRenamed("others", ASIDE), documents.columns)
 
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
