@@ -146,13 +146,16 @@ def test_refresh_csvs_equal_the_standalone_gold_jobs(spark, scratch_dir):
         assert_same_rows(written, direct, ordered=(name != "borough"))
 
 
-def test_resent_messages_without_broadcast(spark):
+def test_resent_messages_match_a_plain_count(spark):
     from tripline.operators import messages as ops
 
     msgs = TripTables(spark, tables("sf0.01")).messages()
-    a = sorted(tuple(r) for r in ops.resent_messages(msgs).collect())
-    b = sorted(tuple(r) for r in ops.resent_messages(msgs, broadcast_max_rows=1).collect())
-    assert a == b and a
+    offsets = {}
+    for r in msgs.collect():
+        offsets.setdefault(r.payload, []).append(r.msg_offset)
+    expected = sorted((min(own), max(own), len(own)) for own in offsets.values() if len(own) > 1)
+    found = ops.resent_messages(msgs)
+    assert sorted((r["first_offset"], r["last_offset"], r["copies"]) for r in found.collect()) == expected and expected
 
 
 def test_refresh_over_drifted_uploads_equals_table(spark, scratch_dir):

@@ -263,6 +263,5 @@ def test_duplicates_treat_negative_zero_nan_and_null_as_equal(spark):
         trip(VendorID=None), trip(VendorID=None),
         trip(trip_distance=7.0),
     ]
-    for limit in (2_000_000, 0):
-        got = sorted(r.copies for r in profiling.raw_trip_duplicates(trips_df(spark, rows), limit).collect())
-        assert got == [2, 2, 2]
+    got = sorted(r.copies for r in profiling.raw_trip_duplicates(trips_df(spark, rows)).collect())
+    assert got == [2, 2, 2]

@@ -40,6 +40,7 @@ def _parser() -> argparse.ArgumentParser:
     pub.add_argument("--silver", required=True)
     pub.add_argument("--topic", required=True, help="folder of messages, or a topic's name with --kafka")
     pub.add_argument("--kafka", default=None, help="bootstrap servers to publish to")
+    pub.add_argument("--partitions", type=int, default=None, help="partitions of a topic that is a folder")
     pub.add_argument("--n", type=int, default=1000)
     pub.add_argument("--seed", type=int, default=42)
     pub.add_argument("--wait", type=float, default=900.0)
@@ -49,6 +50,7 @@ def _parser() -> argparse.ArgumentParser:
     sp.add_argument("--kafka", default=None, help="bootstrap servers to read from")
     sp.add_argument("--redis", default=None, metavar="HOST[:PORT]", help="also set the totals in this Redis")
     sp.add_argument("--out", required=True)
+    sp.add_argument("--parts", type=int, default=4, help="parts that the totals are kept in; may change at a restart")
     mode = sp.add_mutually_exclusive_group()
     mode.add_argument("--once", action="store_true", help="process what is there, then stop")
     mode.add_argument("--every", default="10 seconds", help="micro-batch interval")
@@ -81,24 +83,24 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "publish":
         from tripline.plans import publish
 
-        sent = publish.publish_sample(spark, args.silver, args.topic, args.n, args.seed, args.wait, kafka_servers=args.kafka)
+        sent = publish.publish_sample(spark, args.silver, args.topic, args.n, args.seed, args.wait, kafka_servers=args.kafka, partitions=args.partitions)
         print(json.dumps({"messages_sent": sent}))
         return 0 if sent else 1
     elif args.command == "speed-layer":
         from tripline.sources.keyed import redis_writer
-        from tripline.streaming import speed_layer as sl
-        from tripline.streaming.topic import kafka_message_stream, message_stream
+        from tripline.streaming import partitions
+        from tripline.streaming.speed_layer import Outputs, await_all
+        from tripline.streaming.topic import kafka_message_stream, partitioned_message_stream
 
-        outputs = sl.Outputs(args.out)
+        outputs = Outputs(args.out)
         trigger = {"availableNow": True} if args.once else {"processingTime": args.every}
-        messages = kafka_message_stream(spark, args.kafka, args.topic) if args.kafka else message_stream(spark, args.topic)
+        messages = kafka_message_stream(spark, args.kafka, args.topic) if args.kafka else partitioned_message_stream(spark, args.topic)
         serve = None
         if args.redis:
             host, _, port = args.redis.partition(":")
             serve = redis_writer(host, int(port or 6379))
-        queries = sl.start_speed_layer(messages, outputs, trigger, serve)
-        sl.await_all(queries)
-        rows = sl.read_vendor_totals(spark, outputs).orderBy("VendorID").collect()
+        await_all([partitions.start_partition_totals(messages, outputs, trigger, serve, args.parts)])
+        rows = partitions.vendor_totals(spark, outputs).orderBy("VendorID").collect()
         print(json.dumps({str(r.VendorID): r.total_fare for r in rows}))
     elif args.command == "report":
         from tripline.plans import reports, speed

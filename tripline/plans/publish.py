@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripline.functions.messages import encode_row_json
-from tripline.schemas import MESSAGE_SCHEMA, silver_schema
-from tripline.sources.keyed import read_if_present
+from tripline.schemas import MESSAGE_SCHEMA, PARTITIONED_MESSAGE_SCHEMA, silver_schema
+from tripline.sources.keyed import NOTHING_WRITTEN, read_if_present
 
 log = logging.getLogger(__name__)
 
@@ -64,6 +64,26 @@ def next_offset(spark: SparkSession, topic_path: str) -> int:
     return 0 if last is None else last + 1
 
 
+def as_partitioned_rows(spark: SparkSession, values: DataFrame, topic_path: str, partitions: int) -> DataFrame:
+    """A sample as rows of a topic with partitions, each going on after its last offset.
+
+    Rows are one file, so the offsets of all partitions appear together or not at all, and
+    a publication that broke off leaves none behind.
+    """
+    topic = read_if_present(spark, topic_path, PARTITIONED_MESSAGE_SCHEMA)
+    topic = spark.createDataFrame([], PARTITIONED_MESSAGE_SCHEMA) if topic is None else topic
+    ends = topic.groupBy(F.coalesce("partition_id", F.lit(0)).alias("partition_id")).agg((F.max("msg_offset") + 1).alias("next"))
+    order = Window.partitionBy("partition_id").orderBy("value")
+    dealt = values.withColumn("partition_id", F.pmod(F.xxhash64("value"), F.lit(partitions)).cast("int"))
+    numbered = dealt.withColumn("place", F.row_number().over(order) - 1).join(F.broadcast(ends), "partition_id", "left")
+    return numbered.select(
+        (F.col("place") + F.coalesce("next", F.lit(0))).cast("long").alias("msg_offset"),
+        F.localtimestamp().alias("published_at"),
+        F.col("value").alias("payload"),
+        "partition_id",
+    ).coalesce(1)
+
+
 def write_topic(topic_rows: DataFrame, topic_path: str) -> int:
     """Appends messages to a file topic; returns the number sent."""
     obs = Observation("messages_sent")
@@ -88,7 +108,9 @@ def wait_for_table(spark: SparkSession, path: str, schema, timeout_s: float = 90
     while True:
         try:
             return spark.read.schema(schema).parquet(path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() not in NOTHING_WRITTEN:
+                raise
             if time.monotonic() >= deadline:
                 log.error("no table at %s after %.0f s; nothing published", path, timeout_s)
                 return None
@@ -104,11 +126,13 @@ def publish_sample(
     wait_timeout_s: float = 900.0,
     poll_s: float = 30.0,
     kafka_servers: str | None = None,
+    partitions: int | None = None,
 ) -> int:
     """Waits for silver, samples n rows, publishes them; returns messages sent.
 
     ``topic_path`` is the folder of a file topic or, with ``kafka_servers``, the
-    name of a Kafka topic.
+    name of a Kafka topic. ``partitions`` deals the messages of a file topic into
+    as many partitions.
     """
     silver = wait_for_table(spark, silver_path, silver_schema(), wait_timeout_s, poll_s)
     if silver is None:
@@ -118,7 +142,11 @@ def publish_sample(
         obs = Observation("messages_sent")
         write_kafka(values.observe(obs, F.count(F.lit(1)).alias("n")), kafka_servers, topic_path)
         return int(obs.get["n"])
-    sent = write_topic(as_topic_rows(values, next_offset(spark, topic_path)), topic_path)
+    if partitions:
+        rows = as_partitioned_rows(spark, values, topic_path, partitions)
+    else:
+        rows = as_topic_rows(values, next_offset(spark, topic_path))
+    sent = write_topic(rows, topic_path)
     log.info("messages published: %d", sent)
     return sent
 

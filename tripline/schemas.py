@@ -83,6 +83,9 @@ MESSAGE_SCHEMA = T.StructType(
     ]
 )
 
+# A topic of several partitions, each with offsets of its own.
+PARTITIONED_MESSAGE_SCHEMA = T.StructType([*MESSAGE_SCHEMA.fields, T.StructField("partition_id", T.IntegerType())])
+
 # Files to land in the raw area.
 MANIFEST_SCHEMA = T.StructType(
     [

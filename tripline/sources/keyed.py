@@ -24,12 +24,13 @@ BATCHES_PER_SNAPSHOT = 200
 NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
-def read_if_present(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+def read_if_present(spark: SparkSession, path: str, schema=None, **options: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None if nothing has been written there.
 
     Any other fault, such as a denied or unreadable path, is raised.
     """
-    reader = spark.read if schema is None else spark.read.schema(schema)
+    reader = spark.read.options(**options)
+    reader = reader if schema is None else reader.schema(schema)
     try:
         return reader.parquet(path)
     except AnalysisException as error:

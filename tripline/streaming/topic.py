@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripline.schemas import MESSAGE_SCHEMA
+from tripline.schemas import MESSAGE_SCHEMA, PARTITIONED_MESSAGE_SCHEMA
 from tripline.sources.tables import stream_source_path
 
 
@@ -24,6 +24,15 @@ def message_stream(
     return reader.parquet(stream_source_path(path))
 
 
+def partitioned_message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streams a folder of message files with ``partition_id``; files without it are partition 0."""
+    reader = spark.readStream.schema(PARTITIONED_MESSAGE_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    messages = reader.parquet(stream_source_path(path))
+    return messages.withColumn("partition_id", F.coalesce("partition_id", F.lit(0)))
+
+
 def kafka_message_stream(
     spark: SparkSession, bootstrap_servers: str, topic: str, **options: str
 ) -> DataFrame:
