@@ -11,6 +11,7 @@ corpus, looked up in the model and sent back to the block, where its texts are s
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +23,9 @@ from tripline.llm.context_trees import DEPTH, Mixture, mix_depths, runs_of
 from tripline.llm.executors import ship_package
 
 #: Bytes of text in a block, on average.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 24 << 20
 #: Bytes of which the runs are listed at a time.
-LISTED_BYTES = 4 << 20
+LISTED_BYTES = 2 << 20
 #: Different runs in a group of contexts, on average.
 GROUP_RUNS = 1 << 20
 #: Contexts of fewer bytes are mixed on the driver. They have at most 2**24 runs in any corpus,
@@ -43,36 +44,46 @@ def _joined(words: list[bytes]) -> np.ndarray:
     return np.frombuffer(END * DEPTH + b" ".join(words) + END, np.uint8)
 
 
-def _merged(runs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(runs, kind="stable")
-    runs, counts = runs[order], counts[order]
-    new = np.flatnonzero(np.concatenate([[True], runs[1:] != runs[:-1]])) if len(runs) else np.zeros(0, int)
-    return runs[new], np.add.reduceat(counts, new) if len(new) else counts
+class Listed:
+    """The different runs of some texts, and how often those to learn from hold each."""
 
+    def __init__(self) -> None:
+        self.waiting: list[np.ndarray] = []
+        self.size = 0
+        self.counted: list[tuple[np.ndarray, np.ndarray]] = []
 
-def _listed(block: pa.Table) -> pa.Table:
-    """A block's different runs and words, and how often they occur in texts to learn from."""
-    known, asked = Counter(), Counter()
-    runs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    waiting, size = [], 0
+    def add(self, runs: np.ndarray, learned: bool) -> None:
+        # Runs have 48 bits, so the lowest one can tell whether they count.
+        self.waiting.append(runs << 1 | int(learned))
+        self.size += len(runs)
+        if self.size >= LISTED_BYTES:
+            self._count()
+            if sum(len(runs) for runs, _ in self.counted) >= 4 * LISTED_BYTES:
+                self.counted = [self.all()]
+
+    def _count(self) -> None:
+        marked = np.sort(np.concatenate([*self.waiting, np.zeros(0, np.int64)]))
+        first = np.flatnonzero(np.diff(marked >> 1, prepend=-1))
+        self.counted.append((marked[first] >> 1, np.add.reduceat(marked & 1, first) if len(first) else first))
+        self.waiting, self.size = [], 0
+
+    def all(self) -> tuple[np.ndarray, np.ndarray]:
+        self._count()
+        runs, at = np.unique(np.concatenate([runs for runs, _ in self.counted]), return_inverse=True)
+        return runs, np.bincount(at, np.concatenate([n for _, n in self.counted]), len(runs)).astype(np.int64)
 
-    def list_waiting() -> None:
-        nonlocal runs, counts, waiting, size
-        found = np.concatenate([runs, *(r for r, _ in waiting)])
-        learned = np.concatenate([counts, *(np.full(len(r), n) for r, n in waiting)])
-        runs, counts = _merged(found, learned)
-        waiting, size = [], 0
 
+def _listed(block: pa.Table) -> pa.Table:
+    """A block's different runs and words, and how often they occur in texts to learn from."""
+    listed, known, asked = Listed(), Counter(), set()
     for text, held_out in zip(block["text"], block["held_out"].to_pylist()):
         words = words_of_text(text.as_py())
-        (asked if held_out else known).update(words)
-        (asked if held_out else known)[b""] += 1
-        waiting.append((runs_of(_joined(words)), int(not held_out)))
-        size += len(waiting[-1][0])
-        if size >= LISTED_BYTES:
-            list_waiting()
-    list_waiting()
-    words = [*known, *(w for w in asked if w not in known)]
+        data = _joined(words)
+        (asked if held_out else known).update([*words, b""])
+        for at in range(0, len(data) - DEPTH, LISTED_BYTES):
+            listed.add(runs_of(data[at : at + LISTED_BYTES + DEPTH]), not held_out)
+    runs, counts = listed.all()
+    words = [*known, *asked.difference(known)]
     n, total = len(runs), len(runs) + len(words)
     return pa.table(
         [
@@ -85,6 +96,44 @@ def _listed(block: pa.Table) -> pa.Table:
     )
 
 
+def _spread(numbers: np.ndarray, table: int, shift: np.uint64) -> np.ndarray:
+    """Places of numbers in a table, from the highest bits of a product; each table has its own."""
+    odd = np.uint64((0x9E3779B97F4A7C15 + 2 * 0x632BE59BD9B4E019 * table) % (1 << 64))
+    return (numbers.astype(np.uint64) * odd >> shift).astype(np.int64)
+
+
+class Lookup:
+    """Values by whole number, found for whole arrays at a time.
+
+    Numbers are spread over a table with room for four times as many. Those that find their
+    place taken go to a further table.
+    """
+
+    def __init__(self, numbers: np.ndarray, values: np.ndarray):
+        self.tables = []
+        while len(numbers):
+            shift = np.uint64(62 - max(1, len(numbers)).bit_length())
+            places = _spread(numbers, len(self.tables), shift)
+            held, found = np.full(1 << (64 - int(shift)), -1), np.zeros(1 << (64 - int(shift)))
+            held[places] = numbers
+            first = held[places] == numbers
+            found[places[first]] = values[first]
+            self.tables.append((shift, held, found))
+            numbers, values = numbers[~first], values[~first]
+
+    def total(self, numbers: np.ndarray) -> float:
+        """Sum of the values of numbers that are all known."""
+        total = 0.0
+        for k, (shift, held, found) in enumerate(self.tables):
+            places = _spread(numbers, k, shift)
+            first = held[places] == numbers
+            total += found[places[first]].sum()
+            numbers = numbers[~first]
+            if not len(numbers):
+                break
+        return total
+
+
 def _group(groups: int) -> Column:
     """Groups of runs that share the last bytes of their contexts."""
     return F.pmod(F.xxhash64(F.shiftright("run", 8 * (DEPTH + 1 - SHARED_BYTES))), F.lit(groups)).cast("int")
@@ -150,6 +199,16 @@ def run_scores(runs: DataFrame) -> DataFrame:
     return grouped.applyInArrow(score, "run long, score double")
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per block and batch, with lists of the other two columns' values."""
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        names = table.column_names[1:]
+        packed = table.group_by("block", use_threads=False).aggregate([(name, "list") for name in names])
+        lists = [packed[f"{name}_list"].combine_chunks() for name in names]
+        yield pa.RecordBatch.from_arrays([packed["block"].combine_chunks(), *lists], ["block", *(f"{name}s" for name in names)])
+
+
 def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     """Scores every whole text with models learned from those that aren't ``held_out``.
 
@@ -175,22 +234,28 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     run_counts = stored(runs.groupBy("run").agg(F.sum("n").alias("n")), "runs")
     word_counts = stored(words.groupBy("word").agg(F.sum("n").alias("n")), "words")
     tokens, different = word_counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") > 0, 1))).first()
-    found_runs = runs.select("block", "run").join(run_scores(run_counts), "run").select("block", "run", F.lit(None).cast("binary").alias("word"), "score")
-    found_words = words.select("block", "word").join(word_counts, "word").select("block", F.lit(None).cast("long").alias("run"), "word", F.col("n").cast("double").alias("score"))
+    found_runs = runs.select("block", "run").join(run_scores(run_counts), "run")
+    found_words = words.select("block", "word").join(word_counts, "word")
+    # Packed, so that a block gets few rows: those of one batch side by side.
+    found = found_runs.select("block", "run", F.col("score").cast("float")).mapInArrow(_packed, "block int, runs array<bigint>, scores array<float>")
+    nothing = lambda name, of: F.lit(None).cast(f"array<{of}>").alias(name)
+    found = found.select("*", nothing("words", "binary"), nothing("counts", "bigint")).union(
+        found_words.select("block", "word", F.col("n").alias("count"))
+        .mapInArrow(_packed, "block int, words array<binary>, counts array<bigint>")
+        .select("block", nothing("runs", "bigint"), nothing("scores", "float"), "words", "counts")
+    )
 
     def score(block: pa.Table, found: pa.Table) -> pa.Table:
-        is_run = found["run"].is_valid()
-        runs = found.filter(is_run).sort_by("run")
-        run, run_score = runs["run"].to_numpy(), runs["score"].to_numpy()
-        words = found.filter(found["word"].is_valid())
-        count = dict(zip(words["word"].to_pylist(), words["score"].to_pylist()))
+        flat = lambda name: found[name].combine_chunks().flatten()
+        known_runs = Lookup(flat("runs").to_numpy(), flat("scores").to_numpy())
+        count = dict(zip(flat("words").to_pylist(), flat("counts").to_pylist()))
         rows = []
         for text in block["text"]:
             tokens_of = words_of_text(text.as_py())
             data = _joined(tokens_of)
-            seen = np.array([count[w] for w in (*tokens_of, b"")])
+            seen = np.fromiter(map(count.__getitem__, (*tokens_of, b"")), float, len(tokens_of) + 1)
             base = np.log10((seen + 0.1) / (tokens + 0.1 * (different + 1))).sum()
-            total = sum(run_score[np.searchsorted(run, runs_of(data[at : at + LISTED_BYTES + DEPTH]))].sum() for at in range(0, len(data) - DEPTH, LISTED_BYTES))
+            total = sum(known_runs.total(runs_of(data[at : at + LISTED_BYTES + DEPTH])) for at in range(0, len(data) - DEPTH, LISTED_BYTES))
             rows.append((len(seen), int((seen > 0).sum()), tokens, base, total, -total / np.log10(2) / (len(data) - DEPTH)))
         columns = [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 3 + [pa.float64()] * 3)]
         names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"]
@@ -198,5 +263,4 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
     counts, scores = "n_tokens long, n_known long, train_tokens long", "base_score double, score double, bits_per_byte double"
-    looked_up = found_runs.unionByName(found_words)
-    return texts.groupBy("block").cogroup(looked_up.groupBy("block")).applyInArrow(score, f"doc_id {id_type}, held_out boolean, {counts}, {scores}")
+    return texts.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(score, f"doc_id {id_type}, held_out boolean, {counts}, {scores}")

@@ -6,8 +6,14 @@ table is addressed as ``<root>/<name>.parquet`` (a file or a folder of files).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from collections.abc import Iterator
+from functools import reduce
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripline.functions.trips import null_if_missing_token
 from tripline.schemas import (
@@ -16,6 +22,7 @@ from tripline.schemas import (
     TRIP_SCHEMA,
     ZONE_SCHEMA,
 )
+from tripline.sources.landing import make_filesystem
 
 
 def table_path(root: str, name: str) -> str:
@@ -28,23 +35,41 @@ def read_trips(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TRIP_SCHEMA).parquet(path)
 
 
-def conform_trips(df: DataFrame) -> DataFrame:
-    """Casts an upload with other column types to the declared trip schema.
+#: Bytes of whole numbers, and of those that a floating-point type holds exactly.
+WHOLE = {"tinyint": 1, "smallint": 2, "int": 4, "bigint": 8}
+HOLDS = {**WHOLE, "float": 2, "double": 4}
+
+
+def _exactly(name: str, given: str, wanted: str) -> Column:
+    """A column in another type; a number that the type can't hold exactly raises an error."""
+    column = F.col(f"`{name}`")
+    value = column.cast(wanted)
+    fits = given == wanted or (given, wanted) == ("float", "double") or WHOLE.get(given, 9) <= HOLDS.get(wanted, 0)
+    if fits or not {given, wanted} <= {*HOLDS}:
+        return value
+    error = F.raise_error(F.concat(F.lit(f"{name} can't hold "), column.cast("string"))).cast(wanted)
+    return F.when(column.isNull() | value.cast(given).eqNullSafe(column), value).otherwise(error)
 
-    Timestamps given as text are parsed as wall-clock values (text that is not
-    a timestamp raises under ANSI mode, so a bad upload fails loudly); zoned
-    timestamps keep their wall-clock reading in the session time zone. Missing
-    columns become nulls; extra columns are dropped.
+
+def conform_trips(df: DataFrame, schema: StructType = TRIP_SCHEMA) -> DataFrame:
+    """Brings an upload with other columns or types to the declared trip schema.
+
+    Columns are found by name, whatever its case. Timestamps given as text are parsed
+    as wall-clock values (text that is not a timestamp raises under ANSI mode, so a bad
+    upload fails loudly); zoned timestamps keep their wall-clock reading in the session
+    time zone. A number that the declared type can't hold exactly raises an error too.
+    Missing columns become nulls; columns beyond ``schema`` are dropped.
     """
-    present = dict(df.dtypes)
+    present = {name.lower(): (name, kind) for name, kind in df.dtypes}
     cols = []
-    for f in TRIP_SCHEMA.fields:
-        if f.name not in present:
+    for f in schema.fields:
+        name, kind = present.get(f.name.lower(), (None, None))
+        if name is None:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-        elif f.dataType.typeName() == "timestamp_ntz" and present[f.name] == "string":
-            cols.append(F.to_timestamp_ntz(F.col(f.name)).alias(f.name))
+        elif f.dataType.typeName() == "timestamp_ntz" and kind == "string":
+            cols.append(F.to_timestamp_ntz(F.col(name)).alias(f.name))
         else:
-            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+            cols.append(_exactly(name, kind, f.dataType.simpleString()).alias(f.name))
     return df.select(*cols)
 
 
@@ -53,24 +78,60 @@ def read_trip_upload(spark: SparkSession, path: str) -> DataFrame:
     return conform_trips(spark.read.parquet(path))
 
 
-def read_trip_files(spark: SparkSession, files: list[str]) -> DataFrame:
-    """Raw trips from many uploads whose column types drifted over time.
+def make_footer_reader():
+    """The function that reads Parquet schemas in a task, shipped to executors by value.
 
-    A Parquet reader given one schema cannot read, say, an integer
-    passenger_count next to a double one. The files are grouped by their own
-    schema (one footer read per file on the driver; uploads are monthly, so
-    there are few files and fewer distinct schemas), each group is read
-    natively and conformed, and the groups are unioned, so the scan of each
-    group stays one distributed read.
+    A file in a store that only Spark can open has no schema here.
+    """
+    filesystem = make_filesystem()
+
+    def schema_of(path):
+        import json
+
+        from pyarrow import fs as pafs
+        from pyarrow import parquet
+        from pyspark.sql.pandas.types import from_arrow_schema
+
+        store, path = filesystem(path)
+        if store.get_file_info(path).type == pafs.FileType.Directory:
+            inside = store.get_file_info(pafs.FileSelector(path, recursive=True))
+            path = min(f.path for f in inside if f.path.endswith(".parquet"))
+        with store.open_input_file(path) as file:
+            schema = from_arrow_schema(parquet.read_schema(file), prefer_timestamp_ntz=True)
+        fields = sorted(schema.jsonValue()["fields"], key=lambda field: field["name"])
+        return json.dumps({"type": "struct", "fields": [{**field, "metadata": {}} for field in fields]})
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for path in batch["path"]:
+                try:
+                    found.append(schema_of(path))
+                except Exception:  # Spark reads this one, and raises what is really wrong
+                    found.append(None)
+            yield batch.assign(schema=found)
+
+    return read
+
+
+def read_trip_files(spark: SparkSession, files: list[str], schema: StructType = TRIP_SCHEMA) -> DataFrame:
+    """Raw trips from many uploads whose columns and types drifted over time.
+
+    A Parquet reader given one schema cannot read, say, an integer passenger_count next to a
+    double one. So tasks read the files' own schemas, each group of files with equal ones is
+    read natively and conformed to ``schema`` (see :func:`conform_trips`), and the groups are
+    unioned. The order of files and columns makes no difference.
     """
+    tasks = min(len(files), 8 * spark.sparkContext.defaultParallelism)
+    paths = spark.createDataFrame([(f,) for f in files], "path string").repartition(tasks)
     groups: dict[str, list[str]] = {}
-    for f in files:
-        groups.setdefault(spark.read.parquet(f).schema.json(), []).append(f)
-    parts = [conform_trips(spark.read.parquet(*group)) for group in groups.values()]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    for path, found in paths.mapInPandas(make_footer_reader(), "path string, schema string").collect():
+        groups.setdefault(found or spark.read.parquet(path).schema.json(), []).append(path)
+    parts = [
+        conform_trips(spark.read.schema(StructType.fromJson(json.loads(own))).parquet(*sorted(group)), schema)
+        for own, group in sorted(groups.items())
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def read_zone_lookup(spark: SparkSession, path: str) -> DataFrame:
