@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripline.operators import cleaning, enrich, fleet, profiling, summaries
+from tripline.operators import cleaning, enrich, fleet, patterns, profiling, summaries
 from tripline.plans import batch
 from tripline.schemas import AMOUNT_PART_COLUMNS, TRIP_COLUMNS, TRIP_SCHEMA
 from tripline.sources import landing
@@ -68,6 +68,8 @@ vendor_idle_gaps = _over_trips(fleet.vendor_idle_gaps)
 vendor_peak_trips = _over_trips(fleet.vendor_peak_trips)
 expected_fares = _over_trips(fleet.expected_fares)
 zone_demand_forecast = _over_trips(fleet.zone_demand_forecast)
+zone_pair_travel_times = _over_trips(patterns.zone_pair_travel_times)
+shareable_trips = _over_trips(patterns.shareable_trips)
 
 
 def zone_lookup_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -398,3 +400,56 @@ SELECT hour_of_day, rank, PULocationID, trips FROM (
         FROM {_S} WHERE PULocationID IS NOT NULL GROUP BY 1, 2))
 WHERE rank <= 3
 """
+
+
+def vendor_upload_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours of the service month in which a vendor's uploads stopped."""
+    return patterns.vendor_upload_gaps(TripTables(spark, tables_dir).uploads())
+
+
+_SERVED = f"""(SELECT * FROM ({batch.features_sql(f"SELECT DISTINCT {_TRIP_SELECT} FROM trip_records")})
+  WHERE {' AND '.join(batch.SQL_RULE_PASSES.values())})"""
+
+ZONE_PAIR_TRAVEL_TIMES_SQL = f"""
+WITH served AS (SELECT *, CAST(hour(tpep_pickup_datetime) AS INTEGER) AS hour_of_day FROM {_SERVED})
+SELECT PULocationID, DOLocationID, hour_of_day, count(*) AS trips, median(trip_duration_minutes) AS median_minutes,
+       any_value(pair_trips) AS pair_trips, any_value(pair_median_minutes) AS pair_median_minutes
+FROM served JOIN (
+  SELECT PULocationID, DOLocationID, count(*) AS pair_trips, median(trip_duration_minutes) AS pair_median_minutes
+  FROM served GROUP BY 1, 2) USING (PULocationID, DOLocationID)
+GROUP BY 1, 2, 3
+"""
+
+SHAREABLE_TRIPS_SQL = f"""
+WITH small AS (
+  SELECT *, CASE WHEN tpep_pickup_datetime <= lag(tpep_pickup_datetime) OVER pair + INTERVAL 5 MINUTE THEN 0 ELSE 1 END AS new
+  FROM {_SERVED}
+  WHERE passenger_count <= 2 AND PULocationID NOT IN (264, 265) AND DOLocationID NOT IN (264, 265)
+  WINDOW pair AS (PARTITION BY PULocationID, DOLocationID ORDER BY tpep_pickup_datetime)
+), numbered AS (
+  SELECT PULocationID, DOLocationID,
+         sum(new) OVER (PARTITION BY PULocationID, DOLocationID ORDER BY tpep_pickup_datetime ROWS UNBOUNDED PRECEDING) AS run
+  FROM small
+), runs AS (SELECT PULocationID, DOLocationID, run, count(*) AS n FROM numbered GROUP BY 1, 2, 3)
+SELECT PULocationID, DOLocationID, CAST(sum(n) AS BIGINT) AS trips, CAST(sum(n // 2) AS BIGINT) AS shared_cars
+FROM runs GROUP BY 1, 2
+"""
+
+VENDOR_UPLOAD_GAPS_SQL = """
+WITH hours AS (
+  SELECT unnest(range(TIMESTAMP '2023-01-01', TIMESTAMP '2023-02-01', INTERVAL 1 HOUR)) AS moment
+), counted AS (
+  SELECT v.VendorID, moment, count(u.upload_id) AS n
+  FROM (SELECT DISTINCT VendorID FROM vendor_uploads WHERE VendorID IS NOT NULL) v CROSS JOIN hours
+  LEFT JOIN vendor_uploads u ON u.VendorID = v.VendorID AND date_trunc('hour', u.received_at) = moment
+  GROUP BY 1, 2
+), usual AS (
+  SELECT VendorID, hour(moment) AS hour_of_day, median(n) AS usual FROM counted GROUP BY 1, 2
+), runs AS (
+  SELECT c.*, usual, count(*) FILTER (WHERE n > 0) OVER (PARTITION BY c.VendorID ORDER BY moment) AS seen
+  FROM counted c JOIN usual u ON u.VendorID = c.VendorID AND u.hour_of_day = hour(c.moment)
+)
+SELECT VendorID, min(moment) AS gap_start, max(moment) + INTERVAL 1 HOUR AS gap_end, count(*) AS hours,
+       CAST(sum(usual) AS BIGINT) AS missed_uploads
+FROM runs WHERE n = 0 GROUP BY VendorID, seen HAVING sum(usual) >= 10
+"""

@@ -86,6 +86,16 @@ MESSAGE_SCHEMA = T.StructType(
 # A topic of several partitions, each with offsets of its own.
 PARTITIONED_MESSAGE_SCHEMA = T.StructType([*MESSAGE_SCHEMA.fields, T.StructField("partition_id", T.IntegerType())])
 
+# Log of the uploads that vendors send.
+UPLOAD_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("upload_id", T.LongType()),
+        T.StructField("VendorID", T.LongType()),
+        T.StructField("received_at", T.TimestampNTZType()),
+        T.StructField("trips", T.LongType()),
+    ]
+)
+
 # Files to land in the raw area.
 MANIFEST_SCHEMA = T.StructType(
     [

@@ -20,6 +20,7 @@ from tripline.schemas import (
     MANIFEST_SCHEMA,
     MESSAGE_SCHEMA,
     TRIP_SCHEMA,
+    UPLOAD_LOG_SCHEMA,
     ZONE_SCHEMA,
 )
 from tripline.sources.landing import make_filesystem
@@ -172,7 +173,7 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
 
 
 class TripTables:
-    """The four input tables of one folder, read lazily."""
+    """The input tables of one folder, read lazily."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -190,6 +191,9 @@ class TripTables:
     def messages(self) -> DataFrame:
         return read_messages(self.spark, self.path("trip_messages"))
 
+    def uploads(self) -> DataFrame:
+        return self.spark.read.schema(UPLOAD_LOG_SCHEMA).parquet(self.path("vendor_uploads"))
+
     def manifest(self) -> DataFrame:
         return read_manifest(self.spark, self.path("landing_manifest"))
 
