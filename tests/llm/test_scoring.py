@@ -134,7 +134,7 @@ def test_language_model_scores(documents, monkeypatch):
 def test_scores_with_nothing_to_learn_from(spark):
     rows = spark.createDataFrame([(None, "a b"), (None, None)], "doc_id long, text string")
     for row in language_model.score_texts(rows, F.col("doc_id") == 1).collect():
-        assert row["held_out"] and row["n_known"] == 0 and math.isclose(row["bits_per_byte"], 8)
+        assert row["held_out"] and row["n_known"] == 0 and math.isclose(row["bits_per_byte"], 8, rel_tol=1e-6)
 
 
 def test_the_curve_moves_one_cell_at_a_time():

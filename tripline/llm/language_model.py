@@ -105,16 +105,16 @@ def _spread(numbers: np.ndarray, table: int, shift: np.uint64) -> np.ndarray:
 class Lookup:
     """Values by whole number, found for whole arrays at a time.
 
-    Numbers are spread over a table with room for four times as many. Those that find their
-    place taken go to a further table.
+    Numbers are spread over a table with room for at least twice as many, small enough to stay
+    near the processor. Those that find their place taken go to a further table.
     """
 
     def __init__(self, numbers: np.ndarray, values: np.ndarray):
         self.tables = []
         while len(numbers):
-            shift = np.uint64(62 - max(1, len(numbers)).bit_length())
+            shift = np.uint64(63 - len(numbers).bit_length())
             places = _spread(numbers, len(self.tables), shift)
-            held, found = np.full(1 << (64 - int(shift)), -1), np.zeros(1 << (64 - int(shift)))
+            held, found = np.full(1 << (64 - int(shift)), -1), np.zeros(1 << (64 - int(shift)), np.float32)
             held[places] = numbers
             first = held[places] == numbers
             found[places[first]] = values[first]
@@ -127,7 +127,7 @@ class Lookup:
         for k, (shift, held, found) in enumerate(self.tables):
             places = _spread(numbers, k, shift)
             first = held[places] == numbers
-            total += found[places[first]].sum()
+            total += found[places[first]].sum(dtype=float)
             numbers = numbers[~first]
             if not len(numbers):
                 break
