@@ -7,6 +7,8 @@ fresh folder in the session's checkpoint root, and return the served result.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from tripline.sources.keyed import read_latest
 from tripline.sources.landing import land
 from tripline.sources.tables import TripTables
 from tripline.streaming import speed_layer as sl
-from tripline.streaming import archive, running_totals, topic_metrics, trips as trip_streams
+from tripline.streaming import archive, hourly_view, running_totals, topic_metrics, trips as trip_streams
 from tripline.streaming.topic import message_stream
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -110,6 +112,16 @@ def topic_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive.read_archive(spark, outputs)
 
 
+def lambda_hourly_view(spark: SparkSession, tables_dir: str, batch_end: str = "2023-01-25 00:00:00") -> DataFrame:
+    """Trips per hour of day: silver before ``batch_end``, and the topic's trips from then on."""
+    tables = TripTables(spark, tables_dir)
+    outputs = sl.Outputs(run_folder(spark, "hourly_view"))
+    sl.await_all([hourly_view.start_published_hours(_topic_stream(spark, tables_dir), outputs, AVAILABLE_NOW)])
+    silver = cleaning.silver_trips(tables.trips(), tables.zones())
+    hourly_view.take_batch_run(silver, dt.datetime.fromisoformat(batch_end), outputs)
+    return hourly_view.read_hours(spark, outputs)
+
+
 def _keyed_result(outputs: sl.Outputs, spark: SparkSession, name: str, keys: list[str], schema: str):
     return read_latest(spark, outputs.table(name), keys, schema)
 

@@ -28,6 +28,12 @@ def _typed(value: Column, kind: Column, type_name: str) -> Column:
     return text
 
 
+def typed_field(parsed: Column, name: str) -> Column:
+    """One field of a parsed payload, as the archive types it."""
+    value = mx.field(parsed, name)
+    return _typed(value, mx.json_type(value), silver_schema()[name].dataType.simpleString())
+
+
 def typed_messages(messages: DataFrame) -> DataFrame:
     """Every message with its payload's fields as typed columns, and ``is_object``.
 

@@ -3,7 +3,9 @@ that upserts absolute values into a keyed table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -56,7 +58,7 @@ def payload_key(payload: str = "payload"):
 def first_copies_per_partition():
     """A ``mapInPandas`` function keeping the first row per payload digest in each partition.
 
-    Stateless and vectorized; it runs before the state shuffle so that a payload
+    It runs before the state shuffle so that a payload
     repeated many times reaches its state task at most once per input partition.
     Built here so executors receive it by value.
     """
@@ -64,14 +66,32 @@ def first_copies_per_partition():
     def keep_first(batches):
         seen = set()
         for frame in batches:
-            keys = frame["_payload_key"].map(bytes)
-            fresh = ~keys.duplicated() & ~keys.isin(seen)
-            seen.update(keys[fresh])
-            yield frame[fresh.to_numpy()]
+            fresh = []
+            for key in map(bytes, frame["_payload_key"]):
+                fresh.append(key not in seen)
+                seen.add(key)
+            yield frame[fresh]
 
     return keep_first
 
 
+def first_copies(small: DataFrame) -> DataFrame:
+    """One row per ``_payload_key`` of a stream, across its batches and restarts."""
+    return small.mapInPandas(first_copies_per_partition(), small.schema).dropDuplicates(["_payload_key"])
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession):
+    """Queries started in this block keep their state in RocksDB, also after the block."""
+    conf, key = spark.conf, "spark.sql.streaming.stateStore.providerClass"
+    before = conf.get(key)
+    conf.set(key, ROCKSDB_PROVIDER)
+    try:
+        yield
+    finally:
+        conf.set(key, before)
+
+
 def start_dedup_vendor_totals(messages: DataFrame, outputs: Outputs, trigger=None) -> StreamingQuery:
     """Vendor totals counting each distinct payload text once, across restarts.
 
@@ -82,18 +102,11 @@ def start_dedup_vendor_totals(messages: DataFrame, outputs: Outputs, trigger=Non
     executors' disks rather than in their memory.
     """
     classified = ops.classify_messages(messages.withColumn("_payload_key", payload_key()), ["_payload_key", "payload"])
-    small = classified.select("_payload_key", "status", "vendor_id", "fare")
-    local = small.mapInPandas(first_copies_per_partition(), small.schema)
-    distinct = local.dropDuplicates(["_payload_key"])
+    distinct = first_copies(classified.select("_payload_key", "status", "vendor_id", "fare"))
     totals = (
         ops.accepted(distinct)
         .groupBy(F.col("vendor_id").alias("VendorID"))
         .agg(F.sum("fare").alias("total_fare"))
     )
-    conf, key = messages.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
-    before = conf.get(key)
-    conf.set(key, ROCKSDB_PROVIDER)
-    try:  # the query keeps the provider that it starts with
+    with state_on_disk(messages.sparkSession):
         return start_keyed(totals, outputs, "dedup_vendor_totals", ["VendorID"], trigger)
-    finally:
-        conf.set(key, before)
