@@ -39,6 +39,15 @@ def test_refresh_rejects_unknown_summary_before_writing(spark, scratch_dir):
     assert not os.path.exists(f"{scratch_dir}/out")
 
 
+def test_a_busy_date_has_several_files(spark, scratch_dir):
+    t = TripTables(spark, tables("sf0.01"))
+    rows = batch.write_silver_partitioned(t.trips(), t.zones(), scratch_dir, rows_per_file=100)
+    raw = dict(map(tuple, t.trips().groupBy(F.to_date("tpep_pickup_datetime").cast("string")).count().collect()))
+    written = {p.name.split("=")[1]: len(list(p.glob("*.parquet"))) for p in Path(scratch_dir).glob("pickup_date=*")}
+    assert rows == cleaning.silver_trips(t.trips(), t.zones()).count()
+    assert all(n <= -(-raw[date] // 100) for date, n in written.items()) and max(written.values()) > 1
+
+
 def test_partitioned_silver_reads_back_by_date(spark):
     df = batch.silver_trips_partitioned(spark, tables("sf0.01"))
     one_date = df.where(F.col("pickup_date") == F.lit("2023-01-15").cast("date"))

@@ -62,3 +62,16 @@ def test_land_command(scratch_dir, spark):
     stdout = run(["land", "--manifest", manifest, "--raw", f"{scratch_dir}/raw", "--receipts", f"{scratch_dir}/receipts"], scratch_dir, code=1)
     assert json.loads(stdout.strip().splitlines()[-1]) == {"landed": 1, "failed": 1}
     assert (Path(scratch_dir) / "raw" / "t.parquet").read_bytes() == b"bytes"
+
+
+def test_backfill_command(scratch_dir, spark):
+    t = tables("sf0.001")
+    zones = f"{scratch_dir}/zones"
+    spark.read.parquet(f"{t}/zone_lookup.parquet").coalesce(1).write.csv(zones, header=True, escape='"')
+    urls = [Path(t, "trip_records.parquet").as_uri(), spark.read.text(zones).inputFiles()[0]]
+    rows = [("trips_2023-01.parquet", urls[0], "trips", "2023-01"), ("zone_lookup.csv", urls[1], "zones", None)]
+    manifest = f"{scratch_dir}/manifest"
+    spark.createDataFrame(rows, "file_name string, url string, dataset string, period string").write.parquet(manifest)
+    stdout = run(["backfill", "--manifest", manifest, "--out", f"{scratch_dir}/lake"], scratch_dir)
+    silver = spark.read.parquet(f"{scratch_dir}/lake/2023-01/silver").count()
+    assert json.loads(stdout.strip().splitlines()[-1]) == {"2023-01": silver} and silver > 0

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from brute import vendor_totals
 from conftest import assert_same_rows, tables
-from tripline.operators import cleaning, summaries
+from tripline.operators import cleaning, messages as ops, summaries
 from tripline.plans import batch, speed
 from tripline.sources.keyed import read_latest, upsert_batch
 from tripline.sources.tables import TripTables
@@ -284,6 +284,24 @@ def test_streamed_running_totals_match_sequential_sums(spark, scratch_dir):
     assert_same_rows(actual, expected)
 
 
+def test_running_totals_are_corrected_when_messages_come_late(spark, scratch_dir):
+    from tripline.streaming import running_totals as rt
+
+    msgs = TripTables(spark, tables("sf0.01")).messages()
+    expected = [tuple(r) for r in ops.vendor_running_totals(ops.classify_messages(msgs)).collect()]
+    outputs = sl.Outputs(f"{scratch_dir}/out")
+    write = rt.add_batch(outputs, block_size=100)
+    accepted = ops.accepted(ops.classify_messages(msgs)).select("msg_offset", F.col("vendor_id").alias("VendorID"), "fare").cache()
+    # The latest offsets come first, the others mixed; one batch is replayed.
+    late = [F.col("msg_offset") >= 900, (F.col("msg_offset") < 900) & (F.col("msg_offset") % 2 == 1), (F.col("msg_offset") < 900) & (F.col("msg_offset") % 2 == 0)]
+    for batch_id in (0, 1, 1, 2):
+        write(accepted.where(late[batch_id]), batch_id)
+    assert_same_rows([tuple(r) for r in rt.read_running_totals(spark, outputs, block_size=100).collect()], expected)
+    for first, last in ((450, 777), (500, None), (None, 99), (0, 0)):
+        some = [r for r in expected if (first or 0) <= r[0] <= (10**9 if last is None else last)]
+        assert_same_rows([tuple(r) for r in rt.read_running_totals(spark, outputs, first, last, 100).collect()], some)
+
+
 def test_few_key_state_uses_few_partitions(spark, scratch_dir):
     import os
 

@@ -2,6 +2,7 @@
 
     python -m tripline refresh --trips T --zones Z --out OUT
     python -m tripline land --manifest M --raw RAW --receipts R
+    python -m tripline backfill --manifest M --out LAKE
     python -m tripline publish --silver S --topic TOPIC [--n 1000 --seed 42 --wait 900]
     python -m tripline speed-layer --topic TOPIC --out OUT [--once | --every "10 seconds"]
     python -m tripline report NAME --tables DIR [--out PATH]
@@ -36,6 +37,10 @@ def _parser() -> argparse.ArgumentParser:
     land.add_argument("--receipts", required=True)
     land.add_argument("--timeout", type=float, default=60.0)
 
+    fill = sub.add_parser("backfill", help="land the manifest's files, then refresh silver and gold month by month")
+    fill.add_argument("--manifest", required=True, help="Parquet table: file_name, url, dataset, period")
+    fill.add_argument("--out", required=True, help="gets the landed files and a folder per month")
+
     pub = sub.add_parser("publish", help="publish a sample of silver as JSON messages")
     pub.add_argument("--silver", required=True)
     pub.add_argument("--topic", required=True, help="folder of messages, or a topic's name with --kafka")
@@ -80,6 +85,12 @@ def main(argv: list[str] | None = None) -> int:
         counts = {r.status: r["count"] for r in receipts.groupBy("status").count().collect()}
         print(json.dumps(counts))
         return 1 if counts.get(FAILED) else 0
+    elif args.command == "backfill":
+        from tripline.plans.backfill import backfill
+        from tripline.sources.tables import read_manifest
+
+        months = backfill(spark, read_manifest(spark, args.manifest), args.out).collect()
+        print(json.dumps({r["period"]: r["silver_rows"] for r in months}))
     elif args.command == "publish":
         from tripline.plans import publish
 

@@ -20,6 +20,7 @@ from tripline.functions import trips as fx
 from tripline.operators import cleaning, summaries
 from tripline.plans.batch import GOLD_OUTPUTS
 from tripline.schemas import TRIP_SCHEMA, silver_schema
+from tripline.session import checkpoint_root
 from tripline.sources.keyed import read_if_present
 from tripline.sources.sinks import read_csv_summary, write_csv_summary
 from tripline.sources.versions import read_version, write_version
@@ -89,6 +90,7 @@ def take_in(trips: DataFrame, zones_raw: DataFrame, root: str) -> DataFrame:
     that it was built with. One run at a time may write to ``root``.
     """
     spark = trips.sparkSession
+    checkpoint_root(spark)
     run = uuid.uuid4().hex
     known = _dates(spark, root)
     before = _stored(spark, root, "digests", DIGESTS_SCHEMA, known)

@@ -9,14 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tripline.functions import trips as fx
 from tripline.operators import cleaning, summaries
 from tripline.schemas import TRIP_SCHEMA
-from tripline.sources.keyed import read_latest, upsert_writer
+from tripline.sources.keyed import read_latest
 from tripline.sources.tables import stream_source_path
 from tripline.streaming.speed_layer import (
     FEW_KEYS_STATE_PARTITIONS,
     Outputs,
     apply_trigger,
     start_keyed,
-    state_partitions,
 )
 
 
@@ -92,13 +91,7 @@ def start_daily_summary_upsert(
         .groupBy("pickup_date")
         .agg(summaries.trips_count().alias("trips"), summaries.total("fare_amount").alias("fare_total"))
     )
-    writer = (
-        daily.writeStream.outputMode("update")
-        .option("checkpointLocation", outputs.checkpoint("daily_summary"))
-        .foreachBatch(upsert_writer(outputs.table("daily_summary")))
-    )
-    with state_partitions(daily.sparkSession, FEW_KEYS_STATE_PARTITIONS):
-        return apply_trigger(writer, trigger).start()
+    return start_keyed(daily, outputs, "daily_summary", ["pickup_date"], trigger, FEW_KEYS_STATE_PARTITIONS)
 
 
 def read_daily_summary(spark: SparkSession, outputs: Outputs) -> DataFrame:
