@@ -284,6 +284,15 @@ def test_streamed_running_totals_match_sequential_sums(spark, scratch_dir):
     assert_same_rows(actual, expected)
 
 
+def test_first_copies_of_batches_with_and_without_rows():
+    import pandas as pd
+
+    frames = [pd.DataFrame({"_payload_key": keys, "fare": range(len(keys))}) for keys in ([b"a", b"b", b"a"], [], [b"b", b"c"])]
+    kept = list(topic_metrics.first_copies_per_partition()(frames))
+    assert [list(f["_payload_key"]) for f in kept] == [[b"a", b"b"], [], [b"c"]]
+    assert all(list(f.columns) == ["_payload_key", "fare"] for f in kept)
+
+
 def test_running_totals_are_corrected_when_messages_come_late(spark, scratch_dir):
     from tripline.streaming import running_totals as rt
 

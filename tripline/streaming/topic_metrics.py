@@ -70,7 +70,7 @@ def first_copies_per_partition():
             for key in map(bytes, frame["_payload_key"]):
                 fresh.append(key not in seen)
                 seen.add(key)
-            yield frame[fresh]
+            yield frame.loc[fresh]
 
     return keep_first
 
