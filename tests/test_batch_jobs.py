@@ -3,6 +3,7 @@
 import csv
 import glob
 import os
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -48,6 +49,17 @@ def test_a_busy_date_has_several_files(spark, scratch_dir):
     assert all(n <= -(-raw[date] // 100) for date, n in written.items()) and max(written.values()) > 1
 
 
+def test_no_task_gets_many_dates_or_a_whole_busy_one(spark):
+    # Trips made up for the test: 40 dates with 100 trips each, and one with 2,000.
+    day = F.when(F.col("id") < 4000, F.col("id") % 40).otherwise(40)
+    at = F.expr("timestamp_ntz'2023-01-01 00:00:00'") + F.make_dt_interval(day, secs=F.col("id") % 7200)
+    made = spark.range(6000).select("id", at.alias("tpep_pickup_datetime"), at.alias("tpep_dropoff_datetime"))
+    made = made.withColumns({"PULocationID": F.col("id"), "DOLocationID": F.col("id"), "total_amount": F.lit(1.0)})
+    dealt = batch.deal_by_date(made, rows_per_file=100).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(r["id"] for r in dealt) == list(range(6000))
+    assert max(Counter(r["task"] for r in dealt).values()) < 200
+
+
 def test_partitioned_silver_reads_back_by_date(spark):
     df = batch.silver_trips_partitioned(spark, tables("sf0.01"))
     one_date = df.where(F.col("pickup_date") == F.lit("2023-01-15").cast("date"))
