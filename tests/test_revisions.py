@@ -78,3 +78,12 @@ def test_equal_rows_have_equal_digests(spark):
     assert revisions.row_digests(same[0].unionByName(same[1])).collect()[0].copies == 2
     apart = [t.withColumn("store_and_fwd_flag", F.lit(v).cast("string")) for v in (None, "", "null")]
     assert revisions.row_digests(apart[0].unionByName(apart[1]).unionByName(apart[2])).count() == 3
+
+
+def test_versions_are_compared_in_one_shuffle(spark):
+    trips = TripTables(spark, tables("sf0.001")).trips()
+    before = spark.createDataFrame(revisions.row_digests(trips).collect())
+    digests = revisions.row_digests(trips.where("VendorID = 1").unionByName(trips.where("VendorID = 1")), before)
+    assert digests._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    own, others = trips.where("VendorID = 1").count(), trips.where("VendorID IS DISTINCT FROM 1").count()
+    assert revisions.changed_dates(digests).agg(F.sum("added"), F.sum("withdrawn")).first() == (own, others)
