@@ -67,3 +67,12 @@ def test_forecast_depends_on_history_alone(trips, served):
     assert len(found) == past["PULocationID"].nunique() * 168 and min(found.values()) >= 0
     assert found == forecast(trips.where(trips[PICKUP] < fleet._at(fleet.FORECAST_START)))
     assert max(t for _, t in found) == dt.datetime(2023, 1, 31, 23)
+
+
+def test_trips_are_not_gathered_by_rate_code(spark, trips):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = fleet.expected_fares(trips)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

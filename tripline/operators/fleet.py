@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tripline.functions import trips as fx
 from tripline.operators.cleaning import add_features, clean_trips
+from tripline.operators.enrich import broadcast_if_small
 from tripline.schemas import TRIP_COLUMNS
 
 PICKUP, DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
@@ -106,10 +107,14 @@ def _tariff() -> dict[str, Column]:
 
 
 def expected_fares(trips: DataFrame) -> DataFrame:
-    """Each trip's fare next to what the tariff of its rate code's trips gives for it."""
+    """Each trip's fare next to what the tariff of its rate code's trips gives for it.
+
+    Nearly all trips share one rate code, so the tariffs are sent to the trips.
+    """
     finite = lambda c: F.abs(c) < float("inf")
     served = served_trips(trips).where(finite("fare_amount") & finite("trip_distance")).withColumnRenamed("trip_duration_minutes", "minutes")
     tariff = served.groupBy(F.col("RatecodeID").alias("code")).agg(*[c.alias(k) for k, c in _tariff().items()])
+    tariff = broadcast_if_small(tariff, keys=trips.select("RatecodeID").distinct())
     expected = (
         F.col("mean_fare")
         + F.col("per_mile") * (F.col("trip_distance") - F.col("mean_distance"))
