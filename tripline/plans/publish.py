@@ -30,13 +30,15 @@ def sample_exact_n(df: DataFrame, n: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED,
     Rows are ranked by a seeded 64-bit hash of all their values (ties broken by
     the values themselves) and the first n are kept. Spark takes the top n per
     task and merges them, so nothing but n rows per task is ever sorted or
-    moved. With ``strict`` a short input raises instead of returning all rows.
+    moved. The sample is one partition; saying so keeps later steps, such as the
+    encoding, from being applied to all rows first. With ``strict`` a short input
+    raises instead of returning all rows.
     """
     if strict and df.limit(n).count() < n:
         raise ValueError(f"fewer than {n} rows to sample")
     cols = [F.col(f"`{c}`") for c in df.columns]
     ranked = df.withColumn("_sample_rank", F.xxhash64(F.lit(seed), *cols))
-    return ranked.orderBy("_sample_rank", *cols).limit(n).drop("_sample_rank")
+    return ranked.orderBy("_sample_rank", *cols).limit(n).coalesce(1).drop("_sample_rank")
 
 
 def encode_messages(df: DataFrame) -> DataFrame:
