@@ -199,3 +199,14 @@ def test_refresh_over_drifted_uploads_equals_table(spark, scratch_dir):
     )
     assert drifted["silver"] == expected_silver
     assert drifted["gold_hourly_summary"] == 24
+
+
+def test_files_are_landed_by_several_tasks(spark, scratch_dir):
+    rows = []
+    for k in range(8):
+        Path(scratch_dir, f"{k}.txt").write_text(str(k))
+        rows.append((f"{k}.txt", Path(scratch_dir, f"{k}.txt").as_uri(), "trips", None))
+    manifest = spark.createDataFrame(rows, "file_name string, url string, dataset string, period string")
+    receipts = land_files(manifest, f"{scratch_dir}/raw").withColumn("task", F.spark_partition_id()).collect()
+    assert [r["status"] for r in receipts] == ["landed"] * 8
+    assert len({r["task"] for r in receipts}) > 2
