@@ -127,7 +127,7 @@ def test_totals_of_a_topic_with_partitions(spark, scratch_dir):
     for rows in batches:
         spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{scratch_dir}/topic")
         topic = spark.readStream.schema(schema).parquet(f"{scratch_dir}/topic")
-        sl.await_all(partitions.start_partition_totals(topic, outputs, {"availableNow": True}, serve))
+        sl.await_all([partitions.start_partition_totals(topic, outputs, {"availableNow": True}, serve)])
     found = {tuple(r) for r in partitions.read_partition_totals(spark, outputs).collect()}
     assert found == {(0, 1, 1, 5.0, 0), (1, 1, 2, 9.0, 1), (0, 2, 1, 3.0, 1)}
     assert served == {1: 14.0, 2: 3.0}

@@ -46,8 +46,8 @@ def start_partition_totals(
 ) -> StreamingQuery:
     """Keeps totals per partition and vendor, and the rejected messages, of a message stream.
 
-    Messages have ``partition_id``, ``msg_offset`` and ``payload``. ``serve`` gets the totals over
-    all partitions of the vendors that a batch changed. ``partitions`` is how many parts the
+    Messages have ``partition_id``, ``msg_offset`` and ``payload``. ``serve`` gets the fare totals
+    over all partitions of the vendors that a batch changed. ``partitions`` is how many parts the
     totals are kept in; a stream that is started again may have another number.
     """
     spark = messages.sparkSession
@@ -64,7 +64,8 @@ def start_partition_totals(
             write_version(totals, outputs.table("partition_totals"), batch_id, KEYS, partitions)
             upsert_batch(classified.where(F.col("status") == REJECTED).select(*columns), batch_id, outputs.table("rejects"))
             if serve:
-                serve(vendor_totals(spark, outputs).join(new.select("VendorID").distinct(), "VendorID", "left_semi"), batch_id)
+                changed = vendor_totals(spark, outputs).join(new.select("VendorID").distinct(), "VendorID", "left_semi")
+                serve(changed.select("VendorID", "total_fare"), batch_id)
         finally:
             classified.unpersist()
 
